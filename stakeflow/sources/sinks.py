@@ -37,4 +37,5 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Reads Parquet with a fixed schema, columns in schema order (partition columns included)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
