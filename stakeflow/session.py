@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
     they survive the loss of any executor. The setting must be present; it
     is never replaced by a machine-local folder here.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if path and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a local folder is shared by all of them.
+        path = tempfile.mkdtemp(prefix="stakeflow-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return path.rstrip("/")
