@@ -245,3 +245,40 @@ def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.holding_spells(Built(spark, data_dir).h)
+
+
+def manager_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.manager_similarity(Built(spark, data_dir).h, k=5)
+
+
+# --- styles and investor types ---------------------------------------------------------------
+
+def _style_inputs(b: "Built"):
+    from stakeflow.operators import styles
+
+    return styles.training_and_targets(b.h, b.changes, b.sq, b.parsed, DEFAULT)
+
+
+def manager_tqi_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted yearly investor type of unclassified manager-years with holdings."""
+    from stakeflow.operators import styles
+
+    b = Built(spark, data_dir)
+    train, targets = _style_inputs(b)
+    return styles.predict_tqi(train.checkpoint(), targets.checkpoint(), DEFAULT)
+
+
+def manager_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stakeflow.operators import styles
+
+    b = Built(spark, data_dir)
+    return styles.manager_style_clusters(b.h, b.changes, b.sq)
+
+
+def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stakeflow.operators import styles
+
+    b = Built(spark, data_dir)
+    train, targets = _style_inputs(b)
+    pred = styles.predict_tqi(train.checkpoint(), targets.checkpoint(), DEFAULT).checkpoint()
+    return styles.panel_with_imputed_types(b.h, b.sq, b.parsed, pred, DEFAULT)
