@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 INPUTS = ("stock_monthly", "security_names", "filings", "positions", "manager_class_lines")
@@ -24,6 +25,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
