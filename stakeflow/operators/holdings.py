@@ -2,12 +2,13 @@
 
 Plan at scale: ``positions`` is the only large input. It is filtered to usable
 rows and to the vintages the period can use (pushed into the scan), joined to
-the filer table on (mgrno, fdate) and to the code map on the code. Both of
-those sides grow with managers and securities, not with holdings; adaptive
-execution broadcasts them when their measured size is under the broadcast
-threshold and falls back to a shuffle join (with skew splitting) otherwise.
-The one full shuffle of the positions is the aggregate on (permno, rdate,
-mgrno), which combines map-side first.
+the filer table on (mgrno, fdate), to the code map on the code and, after the
+aggregate, to quarter-end market data. Those three sides grow with managers,
+securities and quarters, not with holdings: each is materialised and
+broadcast when its row count is within a fixed bound, so the positions are
+never shuffled for a join; beyond the bound the join falls back to a shuffle
+(with adaptive skew splitting). The one full shuffle of the positions is the
+aggregate on (permno, rdate, mgrno), which combines map-side first.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from stakeflow.functions import as_date, quarter_end, usable_positive
 from stakeflow.operators.identifiers import cusip_pairs
 from stakeflow.operators.market import security_quarters
 from stakeflow.operators.filers import filer_quarters
+from stakeflow.operators.relational import broadcast_if_small
 
 HOLDINGS_COLUMNS = ("rdate", "fdate", "first_report", "last_report", "mgrno", "permno", "num_inst",
                     "shares", "cfacshr", "p", "tso", "me", "shares_adj")
@@ -54,14 +56,14 @@ def mapped_positions(fq: DataFrame, positions: DataFrame, security_names: DataFr
     securities yields a row for each.
     """
     pos = usable_positions(positions, params, distinct_lines)
-    pairs = cusip_pairs(security_names).withColumnRenamed("ncusip", "cusip")
-    return (pos.join(fq.select(*FILER_COLUMNS), ["mgrno", "fdate"])
-            .join(pairs, "cusip"))
+    pairs = broadcast_if_small(cusip_pairs(security_names).withColumnRenamed("ncusip", "cusip"))
+    filers = broadcast_if_small(fq.select(*FILER_COLUMNS))
+    return pos.join(filers, ["mgrno", "fdate"]).join(pairs, "cusip")
 
 
 def with_market(df: DataFrame, sq: DataFrame) -> DataFrame:
     """Attaches market data at the vintage date; rows without a market row drop."""
-    m = sq.select("permno", F.col("qdate").alias("fdate"), *MARKET_COLUMNS)
+    m = broadcast_if_small(sq.select("permno", F.col("qdate").alias("fdate"), *MARKET_COLUMNS))
     return df.join(m, ["permno", "fdate"])
 
 

@@ -15,6 +15,7 @@ from stakeflow.config import DEFAULT, Params
 from stakeflow.functions import safe_divide
 from stakeflow.operators.holdings import held
 from stakeflow.operators.metrics import COMPONENT_COLUMNS, component_aggregates, with_breadth_change
+from stakeflow.operators.relational import broadcast_if_small
 
 PANEL_COLUMNS = ("permno", "rdate", "numowners", "io_total", "ioc_hhi", "dbreadth", "cfacshr", "p", "tso", "me",
                  "io_missing", "ior", "io_g1", "io_ded", "io_qix", "io_tra")
@@ -49,7 +50,7 @@ def stock_aggregates(h: DataFrame, weights: DataFrame | None, values: tuple[str,
     rows = held(h)
     extra: list[Column] = []
     if weights is not None:
-        rows = rows.withColumn("year", F.year("rdate")).join(weights, ["mgrno", "year"], "left")
+        rows = rows.withColumn("year", F.year("rdate")).join(broadcast_if_small(weights), ["mgrno", "year"], "left")
         extra = typed_share_sums(values)
     return rows.groupBy("permno", "rdate").agg(*component_aggregates(), *extra)
 

@@ -27,3 +27,22 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
         rows = rows.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1")
     w2 = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
+
+
+# Narrow dimension rows (ids, dates, a few doubles) take well under 100 bytes each, so this bound keeps a
+# broadcast table below about 200 MB per executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else left to a shuffle join.
+
+    The table is materialised first (a reliable checkpoint in the shared
+    checkpoint folder), so the count is exact and the join reads the stored
+    rows instead of recomputing them. Use it for the small side of a join
+    with the large positions table: a broadcast there avoids shuffling the
+    large side at all, which runtime re-planning alone cannot undo once the
+    shuffle has started.
+    """
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -23,6 +23,7 @@ from stakeflow.operators.holdings import HOLDINGS_COLUMNS, FILER_COLUMNS, MARKET
 from stakeflow.operators.identifiers import cusip_pairs
 from stakeflow.operators.market import security_quarters
 from stakeflow.operators.quality import position_reject_reason
+from stakeflow.operators.relational import broadcast_if_small
 from stakeflow.sources.class_lines import parse_class_lines, rejected_class_lines
 from stakeflow.sources.tables import FILINGS, MANAGER_CLASS_LINES, POSITIONS, Tables
 from stakeflow.streaming.common import read_landing, run_available, stored_or_empty, upsert_by_key
@@ -123,11 +124,12 @@ def _holdings_state(spark: SparkSession, positions: DataFrame, tables: Tables, p
     quarters, code map, quarter-end market data); the aggregate's state is one
     entry per holding key.
     """
-    # The static sides are materialised once, not re-derived for every micro-batch.
-    fq = filer_quarters(tables.filings, params).select(*FILER_COLUMNS).checkpoint(eager=True)
-    pairs = cusip_pairs(tables.security_names).withColumnRenamed("ncusip", "cusip").checkpoint(eager=True)
-    sq = security_quarters(tables.stock_monthly, params).select(
-        "permno", F.col("qdate").alias("fdate"), *MARKET_COLUMNS).checkpoint(eager=True)
+    # The static sides are materialised once (not re-derived for every micro-batch) and
+    # broadcast when their size allows, so the stream is never shuffled for a join.
+    fq = broadcast_if_small(filer_quarters(tables.filings, params).select(*FILER_COLUMNS))
+    pairs = broadcast_if_small(cusip_pairs(tables.security_names).withColumnRenamed("ncusip", "cusip"))
+    sq = broadcast_if_small(security_quarters(tables.stock_monthly, params).select(
+        "permno", F.col("qdate").alias("fdate"), *MARKET_COLUMNS))
     mapped = (usable_positions(positions, params).join(fq, ["mgrno", "fdate"]).join(pairs, "cusip")
               .join(sq, ["permno", "fdate"]))
     keys = ["permno", "rdate", "mgrno", "fdate", "first_report", "last_report", "num_inst", *MARKET_COLUMNS]
