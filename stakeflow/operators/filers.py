@@ -99,7 +99,8 @@ def manager_reporting_gaps(filings: DataFrame) -> DataFrame:
 def filer_universe_dynamics(filings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per report quarter: filers, entrants, leavers, and entrants returning after a gap."""
     fq = filer_quarters(filings, params)
-    first_seen = usable_filings(filings).groupBy("mgrno").agg(F.min("rdate").alias("first_rdate"))
+    seen = filings.where(F.col("mgrno").isNotNull() & F.col("rdate").isNotNull())
+    first_seen = seen.groupBy("mgrno").agg(F.min("rdate").alias("first_rdate"))
     returning = (F.col("first_report") == 1) & (F.col("first_rdate") < F.col("rdate"))
     return (fq.join(first_seen, "mgrno")
             .groupBy("rdate")

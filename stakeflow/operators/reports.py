@@ -149,14 +149,21 @@ def quarterly_type_rollup(typed: DataFrame) -> DataFrame:
     return agg.where(F.col("_g").isin(0, 1, 3)).select(level.alias("level"), "rdate", "tqi", "shares", "n_rows")
 
 
+# Relative margin by which the type ratios must exceed ``ior`` to count as double counting: when every
+# holder is classified once, the ratios add up to ``ior`` exactly in arithmetic but may land one rounding
+# step above it in floating point.
+TYPE_EXCESS_MARGIN = 1e-9
+
+
 def panel_quality_summary(panel: DataFrame) -> DataFrame:
     """Per quarter counts of panel rows, missing ownership, ownership above one and type excess."""
     c = F.col
+    excess = c("io_ded") + c("io_qix") + c("io_tra") > c("ior") * F.lit(1 + TYPE_EXCESS_MARGIN)
     return panel.groupBy("rdate").agg(
         F.count(F.lit(1)).alias("n_stocks"),
         F.count_if(c("io_missing") == 1).alias("n_missing"),
         F.count_if(c("io_g1") == 1).alias("n_g1"),
-        F.count_if(c("io_ded") + c("io_qix") + c("io_tra") > c("ior")).alias("n_types_over"),
+        F.count_if(excess).alias("n_types_over"),
         F.count_if(c("p").isNull()).alias("n_null_price"),
         F.avg("ior").alias("mean_ior"))
 

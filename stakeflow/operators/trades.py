@@ -109,3 +109,19 @@ def holding_spells(h: DataFrame) -> DataFrame:
             .drop("_island"))
 
 
+
+
+def position_initiations(changes: DataFrame) -> DataFrame:
+    """Per stock and quarter: managers opening a new position, closing one out, and keeping one.
+
+    Among managers that filed in both quarters, an initiation is a holding now
+    with none the quarter before, a termination the reverse; ``net_owner_change``
+    is their difference, the part of the change in owners that continuing
+    filers account for.
+    """
+    prev, now = F.col("shares_prev"), F.col("shares_now")
+    return changes.groupBy("permno", "rdate").agg(
+        F.count_if((prev == 0) & (now > 0)).alias("n_initiations"),
+        F.count_if((prev > 0) & (now == 0)).alias("n_terminations"),
+        F.count_if((prev > 0) & (now > 0)).alias("n_continuing"),
+    ).withColumn("net_owner_change", F.col("n_initiations") - F.col("n_terminations"))

@@ -282,3 +282,8 @@ def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     train, targets = _style_inputs(b)
     pred = styles.predict_tqi(train.checkpoint(), targets.checkpoint(), DEFAULT).checkpoint()
     return styles.panel_with_imputed_types(b.h, b.sq, b.parsed, pred, DEFAULT)
+
+
+def position_initiations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, closed and continuing positions per stock and quarter among continuing filers."""
+    return trades.position_initiations(Built(spark, data_dir).changes)

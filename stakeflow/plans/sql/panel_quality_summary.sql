@@ -1,5 +1,5 @@
 SELECT rdate, count(*) AS n_stocks, count(*) FILTER (WHERE io_missing = 1) AS n_missing,
        count(*) FILTER (WHERE io_g1 = 1) AS n_g1,
-       count(*) FILTER (WHERE io_ded + io_qix + io_tra > ior) AS n_types_over,
+       count(*) FILTER (WHERE io_ded + io_qix + io_tra > ior * (1 + 1e-9)) AS n_types_over,
        count(*) FILTER (WHERE p IS NULL) AS n_null_price, avg(ior) AS mean_ior
 FROM ({{ownership_panel}}) GROUP BY rdate
