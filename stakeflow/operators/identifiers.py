@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.functions import usable_positive
+from stakeflow.operators.relational import broadcast_if_small
 
 
 def cusip_pairs(security_names: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def unmapped_cusips(positions: DataFrame, security_names: DataFrame) -> DataFram
     the small side, so the positions are scanned once and never fanned out.
     """
     rows = positions.where(F.col("cusip").isNotNull() & usable_positive("shares")).distinct()
-    codes = security_names.where(F.col("ncusip").isNotNull()).select(F.col("ncusip").alias("cusip")).distinct()
+    codes = broadcast_if_small(
+        security_names.where(F.col("ncusip").isNotNull()).select(F.col("ncusip").alias("cusip")).distinct())
     return (rows.join(codes, "cusip", "left_anti")
             .groupBy("cusip")
             .agg(F.count(F.lit(1)).alias("n_lines"),

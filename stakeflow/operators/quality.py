@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakeflow.config import DEFAULT, Params
 from stakeflow.functions import usable_positive
 from stakeflow.operators.holdings import mapped_positions, with_market
+from stakeflow.operators.relational import broadcast_if_small
 
 
 def position_conflicts(fq: DataFrame, positions: DataFrame, security_names: DataFrame, sq: DataFrame,
@@ -23,24 +24,32 @@ def position_conflicts(fq: DataFrame, positions: DataFrame, security_names: Data
 
 
 def lost_holdings_no_market(fq: DataFrame, positions: DataFrame, security_names: DataFrame, sq: DataFrame,
-                            h: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per quarter, mapped positions lost because the stock has no market row at the vintage."""
-    mapped = mapped_positions(fq, positions, security_names, None)
-    market_keys = sq.select("permno", F.col("qdate").alias("fdate"))
-    lost = mapped.join(market_keys, ["permno", "fdate"], "left_anti")
+                            params: Params = DEFAULT) -> DataFrame:
+    """Per quarter, mapped positions lost because the stock has no market row at the vintage.
+
+    One pass over the positions: each mapped (security, quarter, manager) key
+    is marked kept or lost by a left join to the market keys (one row per
+    security and quarter end), and both counts come from the same aggregate.
+    ``n_kept`` counts the keys that reach holdings.
+    """
+    keys = (mapped_positions(fq, positions, security_names, None)
+            .select("permno", "rdate", "mgrno", "fdate").distinct())
+    market_keys = broadcast_if_small(sq.select("permno", F.col("qdate").alias("fdate"), F.lit(True).alias("_priced")))
+    marked = keys.join(market_keys, ["permno", "fdate"], "left")
+    lost = F.col("_priced").isNull()
     pair = F.struct("permno", "mgrno")
-    per_q = lost.groupBy("rdate").agg(
-        F.count_distinct(pair).alias("n_lost"),
-        F.count_distinct(F.when(F.col("fdate") > F.col("rdate"), pair)).alias("n_lost_late"))
-    kept = h.groupBy("rdate").agg(F.count(F.lit(1)).alias("n_kept"))
-    return (per_q.join(kept, "rdate", "left")
-            .select("rdate", "n_lost", "n_lost_late", F.coalesce(F.col("n_kept"), F.lit(0)).alias("n_kept")))
+    per_q = marked.groupBy("rdate").agg(
+        F.count_distinct(F.when(lost, pair)).alias("n_lost"),
+        F.count_distinct(F.when(lost & (F.col("fdate") > F.col("rdate")), pair)).alias("n_lost_late"),
+        F.count_if(~lost).alias("n_kept"))
+    return per_q.where(F.col("n_lost") > 0).select("rdate", "n_lost", "n_lost_late", "n_kept")
 
 
 def orphan_positions(positions: DataFrame, filings: DataFrame) -> DataFrame:
     """Position vintages that no filing row announces."""
     pos = positions.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull())
-    announced = filings.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull()).select("mgrno", "fdate")
+    announced = broadcast_if_small(
+        filings.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull()).select("mgrno", "fdate").distinct())
     sh = F.col("shares")
     ok = sh.isNotNull() & ~F.isnan(sh)
     return (pos.join(announced, ["mgrno", "fdate"], "left_anti")

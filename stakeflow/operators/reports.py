@@ -10,7 +10,7 @@ from stakeflow.functions import previous_quarter_end, safe_divide
 from stakeflow.operators.filers import filer_type_codes
 from stakeflow.operators.holdings import held
 from stakeflow.operators.panel import attach_to_universe, class_counts, class_presence, ratio_or_zero
-from stakeflow.operators.relational import top_k_per_group
+from stakeflow.operators.relational import broadcast_if_small, top_k_per_group
 
 QUANTILE_ACCURACY = 10000  # rank error at most 1/10000 of the group's rows
 
@@ -21,7 +21,7 @@ def typed_holdings(h: DataFrame, parsed_classes: DataFrame) -> DataFrame:
     A holding with no classification keeps one row with NULL ``tqi``; one with
     two rows (a repeated or second version line) appears twice.
     """
-    cls = parsed_classes.select("mgrno", "year", "tqi")
+    cls = broadcast_if_small(parsed_classes.select("mgrno", "year", "tqi"))
     return (held(h).withColumn("year", F.year("rdate"))
             .join(cls, ["mgrno", "year"], "left")
             .select("permno", "rdate", "mgrno", "shares_adj", "tqi"))
@@ -182,8 +182,8 @@ def ownership_change(panel: DataFrame) -> DataFrame:
 
 def ownership_by_filer_type(h: DataFrame, filings: DataFrame, sq: DataFrame) -> DataFrame:
     """Ownership of each stock and quarter split by the filer type code of the first vintage."""
-    types = filer_type_codes(filings)
-    universe = sq.where(F.col("tso") > 0).select("permno", F.col("qdate").alias("rdate"), "tso")
+    types = broadcast_if_small(filer_type_codes(filings))
+    universe = broadcast_if_small(sq.where(F.col("tso") > 0).select("permno", F.col("qdate").alias("rdate"), "tso"))
     rows = (held(h).select("permno", "rdate", "mgrno", "fdate", "shares_adj")
             .join(types, ["mgrno", "rdate", "fdate"], "left").join(universe, ["permno", "rdate"]))
     return (rows.groupBy("permno", "rdate", "typecode")
@@ -193,7 +193,7 @@ def ownership_by_filer_type(h: DataFrame, filings: DataFrame, sq: DataFrame) ->
 
 def _ratio_panel(h: DataFrame, sq: DataFrame, weights: DataFrame, values: tuple[str, ...],
                  out_names: list[str], with_ior: bool) -> DataFrame:
-    rows = held(h).withColumn("year", F.year("rdate")).join(weights, ["mgrno", "year"], "left")
+    rows = held(h).withColumn("year", F.year("rdate")).join(broadcast_if_small(weights), ["mgrno", "year"], "left")
     sums = [F.sum(F.col("shares_adj") * F.col(f"n_{v.lower()}")).alias(f"s_{v.lower()}") for v in values]
     agg = rows.groupBy("permno", "rdate").agg(F.sum("shares_adj").alias("io_total"), *sums)
     full = attach_to_universe(sq, agg)
@@ -227,6 +227,7 @@ def unclassified_residual(h: DataFrame, sq: DataFrame, parsed_classes: DataFrame
     classified = (parsed_classes.where(F.col("mgrno").isNotNull() & F.col("year").isNotNull()
                                        & F.col("tqi").isNotNull())
                   .select("mgrno", "year").distinct().withColumn("_classified", F.lit(True)))
+    classified = broadcast_if_small(classified)
     rows = held(h).withColumn("year", F.year("rdate")).join(classified, ["mgrno", "year"], "left")
     un = F.col("_classified").isNull()
     agg = rows.groupBy("permno", "rdate").agg(

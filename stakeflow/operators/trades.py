@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions import next_quarter_end, previous_quarter_end, quarter_index, safe_divide
 from stakeflow.operators.holdings import held
+from stakeflow.operators.relational import broadcast_if_small
 
 
 def position_changes(h: DataFrame, fq: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def position_changes(h: DataFrame, fq: DataFrame) -> DataFrame:
     before = held(h).select("mgrno", "permno", next_quarter_end("rdate").alias("rdate"),
                             F.col("shares_adj").alias("_prev"))
     filed = fq.select("mgrno", "rdate")
-    both = filed.join(filed.select("mgrno", next_quarter_end("rdate").alias("rdate")), ["mgrno", "rdate"])
+    both = broadcast_if_small(
+        filed.join(filed.select("mgrno", next_quarter_end("rdate").alias("rdate")), ["mgrno", "rdate"]))
     moves = now.join(before, ["mgrno", "permno", "rdate"], "full_outer").join(both, ["mgrno", "rdate"])
     prev = F.coalesce(F.col("_prev"), F.lit(0.0))
     cur = F.coalesce(F.col("_now"), F.lit(0.0))
@@ -78,8 +80,8 @@ def herding_measure(flows: DataFrame, min_traders: int = 5) -> DataFrame:
 def manager_turnover(changes: DataFrame, sq: DataFrame) -> DataFrame:
     """Churn per manager and quarter: min(buys, sells) in value over average portfolio value."""
     px = sq.select("permno", "qdate", "p")
-    now_p = px.select("permno", F.col("qdate").alias("rdate"), F.col("p").alias("p_now"))
-    prev_p = px.select("permno", next_quarter_end("qdate").alias("rdate"), F.col("p").alias("p_prev"))
+    now_p = broadcast_if_small(px.select("permno", F.col("qdate").alias("rdate"), F.col("p").alias("p_now")))
+    prev_p = broadcast_if_small(px.select("permno", next_quarter_end("qdate").alias("rdate"), F.col("p").alias("p_prev")))
     rows = changes.join(now_p, ["permno", "rdate"], "left").join(prev_p, ["permno", "rdate"], "left")
     t, pn, pp = F.col("trade"), F.col("p_now"), F.col("p_prev")
     z = F.lit(0.0)

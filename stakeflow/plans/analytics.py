@@ -39,7 +39,10 @@ class Built:
 
     @property
     def h(self) -> DataFrame:
-        return self._get("h", lambda: holdings_from(self.fq, self.t.positions, self.t.security_names, self.sq, DEFAULT))
+        """Holdings, materialised once: analyses that read them several times (this quarter and
+        the last, holders and panel) then scan the large positions table only once."""
+        return self._get("h", lambda: holdings_from(self.fq, self.t.positions, self.t.security_names, self.sq,
+                                                    DEFAULT).checkpoint(eager=True))
 
     @property
     def parsed(self) -> DataFrame:
@@ -124,7 +127,7 @@ def position_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_holdings_no_market(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Built(spark, data_dir)
-    return quality.lost_holdings_no_market(b.fq, b.t.positions, b.t.security_names, b.sq, b.h, DEFAULT)
+    return quality.lost_holdings_no_market(b.fq, b.t.positions, b.t.security_names, b.sq, DEFAULT)
 
 
 # --- classifications -------------------------------------------------------------------------
