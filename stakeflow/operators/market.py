@@ -95,9 +95,12 @@ def split_events(stock_monthly: DataFrame) -> DataFrame:
 def market_data_checks(stock_monthly: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per quarter, counts of suspect values among common-stock rows in the period."""
     rows = in_period(common_stock_universe(stock_monthly, params), "mthcaldt", params)
-    cols = [c for c in stock_monthly.columns]
+    cols = list(stock_monthly.columns)
     c = F.col
-    missing = lambda x: c(x).isNull() | F.isnan(x)
+
+    def missing(x: str):
+        return c(x).isNull() | F.isnan(x)
+
     per_q = rows.withColumn("qdate", quarter_end("mthcaldt"))
     counts = per_q.groupBy("qdate").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -66,11 +66,11 @@ def diff_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e
     cols = list(spark_pdf.columns)
     missing = [c for c in cols if c not in duck_pdf.columns]
     if missing:
-        return f"columns missing from the reference: {missing}"
+        return f"columns missing from the expected rows: {missing}"
     if len(spark_pdf) != len(duck_pdf):
-        return f"row counts differ: spark {len(spark_pdf)} vs reference {len(duck_pdf)}"
+        return f"row counts differ: spark {len(spark_pdf)} vs expected {len(duck_pdf)}"
     a, b = _rows(spark_pdf, cols), _rows(duck_pdf, cols)
     for i, (x, y) in enumerate(zip(a, b)):
         if not all(_close(p, q, rel) for p, q in zip(x, y)):
-            return f"row {i} differs:\n spark     {x}\n reference {y}"
+            return f"row {i} differs:\n spark    {x}\n expected {y}"
     return None
