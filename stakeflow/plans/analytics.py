@@ -18,10 +18,16 @@ from stakeflow.sources.sinks import read_parquet
 
 
 class Built:
-    """The shared intermediate plans of one data folder, built lazily once each."""
+    """The shared intermediate plans of one data folder, built lazily once each.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``reuse_holdings`` the holdings are materialised once (a reliable
+    checkpoint), for analyses that read them several times; otherwise they
+    stay a lazy plan that is computed inside the one query that reads them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, reuse_holdings: bool = False):
         self.t: Tables = load_tables(spark, data_dir)
+        self.reuse_holdings = reuse_holdings
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):
@@ -39,10 +45,13 @@ class Built:
 
     @property
     def h(self) -> DataFrame:
-        """Holdings, materialised once: analyses that read them several times (this quarter and
-        the last, holders and panel) then scan the large positions table only once."""
-        return self._get("h", lambda: holdings_from(self.fq, self.t.positions, self.t.security_names, self.sq,
-                                                    DEFAULT).checkpoint(eager=True))
+        """Holdings; materialised when the analysis reads them more than once (this quarter and the
+        last, holders and panel), so the large positions table is scanned only once."""
+        def make():
+            h = holdings_from(self.fq, self.t.positions, self.t.security_names, self.sq, DEFAULT)
+            return h.checkpoint(eager=True) if self.reuse_holdings else h
+
+        return self._get("h", make)
 
     @property
     def parsed(self) -> DataFrame:
@@ -178,7 +187,7 @@ def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top5_ownership_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     return reports.top5_ownership_share(b.panel, b.h)
 
 
@@ -187,7 +196,7 @@ def top_held_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overowned_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     return reports.overowned_stocks(b.panel, b.h)
 
 
@@ -230,19 +239,19 @@ def common_owner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- trades ----------------------------------------------------------------------------------
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Built(spark, data_dir).changes
+    return Built(spark, data_dir, reuse_holdings=True).changes
 
 
 def stock_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.stock_trade_flows(Built(spark, data_dir).changes)
+    return trades.stock_trade_flows(Built(spark, data_dir, reuse_holdings=True).changes)
 
 
 def herding_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.herding_measure(trades.stock_trade_flows(Built(spark, data_dir).changes))
+    return trades.herding_measure(trades.stock_trade_flows(Built(spark, data_dir, reuse_holdings=True).changes))
 
 
 def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     return trades.manager_turnover(b.changes, b.sq)
 
 
@@ -266,7 +275,7 @@ def manager_tqi_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted yearly investor type of unclassified manager-years with holdings."""
     from stakeflow.operators import styles
 
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     train, targets = _style_inputs(b)
     return styles.predict_tqi(train.checkpoint(), targets.checkpoint(), DEFAULT)
 
@@ -274,14 +283,14 @@ def manager_tqi_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from stakeflow.operators import styles
 
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     return styles.manager_style_clusters(b.h, b.changes, b.sq)
 
 
 def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     from stakeflow.operators import styles
 
-    b = Built(spark, data_dir)
+    b = Built(spark, data_dir, reuse_holdings=True)
     train, targets = _style_inputs(b)
     pred = styles.predict_tqi(train.checkpoint(), targets.checkpoint(), DEFAULT).checkpoint()
     return styles.panel_with_imputed_types(b.h, b.sq, b.parsed, pred, DEFAULT)
@@ -289,4 +298,4 @@ def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_initiations(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, closed and continuing positions per stock and quarter among continuing filers."""
-    return trades.position_initiations(Built(spark, data_dir).changes)
+    return trades.position_initiations(Built(spark, data_dir, reuse_holdings=True).changes)
