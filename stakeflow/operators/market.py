@@ -93,25 +93,27 @@ def split_events(stock_monthly: DataFrame) -> DataFrame:
 
 
 def market_data_checks(stock_monthly: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per quarter, counts of suspect values among common-stock rows in the period."""
+    """Per quarter, counts of suspect values among common-stock rows in the period.
+
+    One scan: rows are first collapsed to distinct rows with their repeat
+    count, then each check sums the repeat counts of the rows it flags.
+    """
     rows = in_period(common_stock_universe(stock_monthly, params), "mthcaldt", params)
-    cols = list(stock_monthly.columns)
     c = F.col
 
     def missing(x: str):
         return c(x).isNull() | F.isnan(x)
 
-    per_q = rows.withColumn("qdate", quarter_end("mthcaldt"))
-    counts = per_q.groupBy("qdate").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(c("mthprc") < 0).alias("n_negative_price"),
-        F.count_if(missing("mthprc")).alias("n_missing_price"),
-        F.count_if(c("mthcumfacpr") == 0).alias("n_zero_price_factor"),
-        F.count_if(missing("mthcumfacshr")).alias("n_missing_share_factor"),
-        F.count_if(missing("shrout") | (c("shrout") <= 0)).alias("n_bad_shrout"),
-    )
-    distinct_rows = per_q.select("qdate", *cols).distinct().groupBy("qdate").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return (counts.join(distinct_rows, "qdate")
-            .select("qdate", "n_rows", "n_negative_price", "n_missing_price", "n_zero_price_factor",
-                    "n_missing_share_factor", "n_bad_shrout",
-                    (c("n_rows") - c("n_distinct")).alias("n_repeated")))
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, c("_copies"))), F.lit(0)).cast("bigint")
+
+    distinct = rows.groupBy(*stock_monthly.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_q = distinct.withColumn("qdate", quarter_end("mthcaldt"))
+    return per_q.groupBy("qdate").agg(
+        F.sum("_copies").alias("n_rows"),
+        rows_where(c("mthprc") < 0).alias("n_negative_price"),
+        rows_where(missing("mthprc")).alias("n_missing_price"),
+        rows_where(c("mthcumfacpr") == 0).alias("n_zero_price_factor"),
+        rows_where(missing("mthcumfacshr")).alias("n_missing_share_factor"),
+        rows_where(missing("shrout") | (c("shrout") <= 0)).alias("n_bad_shrout"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("n_repeated"))

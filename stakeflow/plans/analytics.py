@@ -183,7 +183,7 @@ def ownership_by_filer_type(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- holders and managers --------------------------------------------------------------------
 
 def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_holders(Built(spark, data_dir).h)
+    return reports.top_holders(Built(spark, data_dir, reuse_holdings=True).h)
 
 
 def top5_ownership_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,8 @@ def panel_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ownership_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ownership_change(Built(spark, data_dir).panel)
+    # The panel is read twice (this quarter and the one before): materialise it once.
+    return reports.ownership_change(Built(spark, data_dir).panel.checkpoint(eager=True))
 
 
 def common_owner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
