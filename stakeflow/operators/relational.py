@@ -34,8 +34,9 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else left to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows (``BROADCAST_MAX_ROWS``
+    unless given), else left to a shuffle join.
 
     The table is materialised first (a reliable checkpoint in the shared
     checkpoint folder), so the count is exact and the join reads the stored
@@ -44,5 +45,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     large side at all, which runtime re-planning alone cannot undo once the
     shuffle has started.
     """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= limit else stored

@@ -46,3 +46,25 @@ def test_similarity_blocks_do_not_change_result(spark, data_root):
     many_blocks = manager_similarity(h, k=5, block_size=3).toPandas()
     assert len(one_block) > 0
     assert diff_frames(many_blocks, one_block, rel=1e-9) is None
+
+
+def test_holdings_same_without_any_broadcast(spark, data_root, monkeypatch):
+    """Beyond the size bound the dimension sides are shuffle-joined; the result must not change."""
+    from stakeflow.operators import relational
+    from stakeflow.plans.core import build_holdings
+    from stakeflow.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_root}/odd")
+    with_broadcast = build_holdings(t).toPandas()
+    monkeypatch.setattr(relational, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = build_holdings(t)
+        plan = shuffled.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(
+            shuffled._jdf.queryExecution(), "formatted")
+        assert "BroadcastHashJoin" not in plan
+        assert diff_frames(shuffled.toPandas(), with_broadcast) is None
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
