@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeflow.functions import next_quarter_end, previous_quarter_end, quarter_index, safe_divide
+from stakeflow.functions import next_quarter_end, quarter_index, safe_divide
 from stakeflow.operators.holdings import held
 from stakeflow.operators.relational import broadcast_if_small
 

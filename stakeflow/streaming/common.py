@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,10 +57,3 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates).checkpoint(eager=True)
     replace_partitions(merged, path, partition_col)
     return parts
-
-
-def for_each_batch(fn: Callable[[DataFrame, int], None]):
-    """Wraps a micro-batch handler (kept as a plain function for the writer)."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        fn(batch, batch_id)
-    return handler
