@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.session import shared_dir
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, root``: every node that has a link to another, with the smallest node it reaches.
@@ -20,6 +22,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Links with a null end and links of a node with itself are ignored; a node
     with no other link does not appear. Both columns must have one ordered type.
     """
+    shared_dir(links.sparkSession)
     edges = (links.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .distinct().checkpoint())
