@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.text import SPACES, ascii_lower, bind, lines
+from stakeflow.session import shared_dir
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -23,8 +24,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
 
     Lines travel as 64-bit hashes with their position; a whole text moves once,
     to meet the positions that it loses. Counts per hash are combined within
-    each task first, so a line that every document has is no hot key, and the
-    join that finds its positions can be split at run time.
+    each task first, so a line that every document has is no hot key. The shared
+    lines are stored before the join that finds their positions: only then can
+    Spark split the partition of such a line at run time.
 
     Every row is a document of its own, so repeated rows count repeatedly; if
     the largest id is repeated, all its rows keep the line. A null text is one
@@ -32,6 +34,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     line that a row with an id keeps. ``n_lines`` and ``n_dropped`` replace
     columns of these names.
     """
+    shared_dir(docs.sparkSession)
     text, doc = F.col(text_col), F.col(id_col)
     digests = F.transform(lines(text), lambda line: bind(
         F.btrim(line, F.lit(SPACES)),
@@ -40,7 +43,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     held = docs.select(doc.alias("id"), F.explode(F.array_distinct(digests)).alias("digest"))
     shared = (held.where(F.col("digest").isNotNull()).groupBy("digest")
               .agg(F.count(F.lit(1)).alias("n_docs"), F.max("id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).select("digest", "keeper"))
+              .where(F.col("n_docs") >= min_docs).select("digest", "keeper").checkpoint())
 
     # The text's own hash keeps different rows with one id apart.
     placed = docs.select(doc.alias("id"), F.xxhash64(text).alias("text_hash"),

@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     linked = distinct.join(roots.withColumnRenamed("node", "fp"), "fp")
     named = linked.groupBy("root").agg(F.min("first").alias("component"))
     groups = (distinct.join(linked.select("fp", "root").join(named, "root").select("fp", "component"), "fp", "left")
-              .select("fp", F.coalesce("component", "first").alias("component")))
+              .select("fp", F.coalesce("component", "first").alias("component")).checkpoint())
+    # Both sides are stored, so Spark can split the partition of a fingerprint that many documents have.
     return marked.join(groups, "fp").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
