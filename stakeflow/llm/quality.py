@@ -13,7 +13,8 @@ from stakeflow.llm.text import SPACES, bind, lines, word_count, words
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
 # Rows on which costs and rejections are estimated. They only set the order of the rules, never a verdict.
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
+SAMPLE_CHARS = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,24 +99,29 @@ def form_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second on a sample of ``docs``, the highest first.
+def order_rules(texts: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by rejections per second on a sample of ``texts`` (one column), the highest first.
 
     The order sets how much work the cascade saves and has no effect on what is
-    kept, so an unrepresentative sample costs time only.
+    kept, so an unrepresentative sample costs time only. The first rows and
+    their openings serve: taking them reads a few partitions, however large the
+    table, and they fit in any driver.
     """
-    sample = docs.limit(sample_rows).cache()
-    try:
-        if not sample.count():
-            return rules
-        score = {}
-        for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.coalesce(rule.rejects, F.lit(False)))).first()[0]
-            score[rule.name] = rejected / (time.perf_counter() - began)
-        return sorted(rules, key=lambda rule: -score[rule.name])
-    finally:
-        sample.unpersist()
+    (name,) = texts.columns
+    taken = texts.select(F.substring(name, 1, SAMPLE_CHARS).alias(name)).take(SAMPLE_ROWS)
+    sample = texts.sparkSession.createDataFrame(taken, f"`{name}` string").coalesce(1)
+
+    def measured(rejects: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        rejected = sample.agg(F.count_if(F.coalesce(rejects, F.lit(False)))).first()[0]
+        return rejected, time.perf_counter() - began
+
+    _, overhead = measured(F.col(name).isNull())
+    score = {}
+    for rule in rules:
+        rejected, seconds = measured(rule.rejects)
+        score[rule.name] = rejected / max(seconds - overhead, 0.001)
+    return sorted(rules, key=lambda rule: -score[rule.name])
 
 
 def passes(rules: list[Rule]) -> Column:
