@@ -75,8 +75,3 @@ def split_positions(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
     rejected = tagged.where(F.col("reason").isNotNull())
     return usable, rejected
-
-
-def usable_position_lines(positions: DataFrame) -> DataFrame:
-    return positions.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull() & F.col("cusip").isNotNull()
-                           & usable_positive("shares"))

@@ -102,10 +102,13 @@ def manager_concentration(h: DataFrame) -> DataFrame:
                       safe_divide("_m", "_s").alias("max_weight"))
 
 
-def approx_owner_counts(h: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct owners per stock and quarter, in one pass."""
+def approx_owner_counts(h: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct owners per stock and quarter, in one pass.
+
+    The sketch keeps small sets exactly, so counts of a hundred or less are right.
+    """
     return (held(h).groupBy("permno", "rdate")
-            .agg(F.approx_count_distinct("mgrno", rsd).alias("owners_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mgrno", F.lit(sketch_bits))).alias("owners_approx")))
 
 
 def approx_position_value_quantiles(h: DataFrame) -> DataFrame:

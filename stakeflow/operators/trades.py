@@ -14,21 +14,21 @@ def position_changes(h: DataFrame, fq: DataFrame) -> DataFrame:
     """Each manager's change in split-adjusted shares of each security between adjacent quarters.
 
     Only quarters where the manager filed both then and in the quarter before
-    count. Last quarter's holdings are shifted forward one quarter and full-outer
-    joined on (mgrno, permno, rdate), a key that is unique on both sides, so no
-    group is ever gathered in one place.
+    count. Every holding gives two rows: what is held now, at its own quarter, and
+    what was held before, at the next one. Their sums per (mgrno, permno, rdate)
+    bring both together with one pass over the holdings and one shuffle.
     """
-    now = held(h).select("mgrno", "permno", "rdate", F.col("shares_adj").alias("_now"))
-    before = held(h).select("mgrno", "permno", next_quarter_end("rdate").alias("rdate"),
-                            F.col("shares_adj").alias("_prev"))
+    none = F.lit(0.0)
+    sides = F.array(F.struct(F.col("rdate"), F.col("shares_adj").alias("now"), none.alias("prev")),
+                    F.struct(next_quarter_end("rdate").alias("rdate"), none.alias("now"),
+                             F.col("shares_adj").alias("prev")))
+    held_rows = held(h).select("mgrno", "permno", F.explode(sides).alias("s")).select("mgrno", "permno", "s.*")
     filed = fq.select("mgrno", "rdate")
     both = broadcast_if_small(
         filed.join(filed.select("mgrno", next_quarter_end("rdate").alias("rdate")), ["mgrno", "rdate"]))
-    moves = now.join(before, ["mgrno", "permno", "rdate"], "full_outer").join(both, ["mgrno", "rdate"])
-    prev = F.coalesce(F.col("_prev"), F.lit(0.0))
-    cur = F.coalesce(F.col("_now"), F.lit(0.0))
-    return moves.select("mgrno", "permno", "rdate", prev.alias("shares_prev"), cur.alias("shares_now"),
-                        (cur - prev).alias("trade"))
+    moves = (held_rows.join(both, ["mgrno", "rdate"]).groupBy("mgrno", "permno", "rdate")
+             .agg(F.sum("prev").alias("shares_prev"), F.sum("now").alias("shares_now")))
+    return moves.withColumn("trade", F.col("shares_now") - F.col("shares_prev"))
 
 
 def stock_trade_flows(changes: DataFrame) -> DataFrame:
@@ -72,7 +72,10 @@ def herding_measure(flows: DataFrame, min_traders: int = 5) -> DataFrame:
               .agg((F.sum("n_buyers") / F.sum("n")).alias("p_bar")))
     rows = f.where(F.col("n") >= min_traders).join(totals, "rdate")
     rows = rows.withColumn("p_buy", F.col("n_buyers") / F.col("n"))
-    rows = rows.withColumn("adj_factor", expected_abs_deviation("n", "p_bar"))
+    # The expectation depends on the quarter and the number of traders only.
+    expected = (rows.select("rdate", "n", "p_bar").distinct()
+                .select("rdate", "n", expected_abs_deviation("n", "p_bar").alias("adj_factor")))
+    rows = rows.join(expected, ["rdate", "n"])
     return rows.select("permno", "rdate", F.col("n").alias("n_traders"), "p_buy", "p_bar", "adj_factor",
                        (F.abs(F.col("p_buy") - F.col("p_bar")) - F.col("adj_factor")).alias("herding"))
 

@@ -7,16 +7,19 @@ A *store* is one folder holding, each partitioned by ``rdate``:
   (owners, new and leaving filers, the filer count, share sums);
 * ``panel``      - the ownership panel;
 
-plus small bookkeeping tables: ``filer_quarters`` (the last filer table seen),
-``vintage_fingerprints`` (per manager and vintage, a count and an order-free
-digest of its position lines), ``input_fingerprints`` (one digest per
-reference input) and ``progress`` (quarters committed by a backfill).
+plus small bookkeeping tables: ``holdings_state`` and ``panel_state`` (per quarter,
+a digest of everything its stored rows were made from) and ``progress``
+(quarters committed by a backfill).
 
 Partitions are replaced with Spark's dynamic partition overwrite, which
 stages files and swaps each partition at commit, so a stopped or failed job
-never leaves half a partition. Change in breadth reaches back to the last
-quarter with holders, so a change in quarter ``q`` re-derives the panel from
-``q`` onwards; the components of earlier quarters are read back, not recomputed.
+never leaves half a partition. A state is written last, after the table that
+it describes; whatever stops a run before that is made again by the next one.
+A replaced quarter also gets one row without a security, which readers skip:
+with it, a quarter that has lost all its rows is replaced like any other.
+Change in breadth reaches back to the last quarter with holders, so a change in
+quarter ``q`` re-derives the panel from ``q`` onwards; the components of earlier
+quarters are read back, not recomputed.
 """
 
 from __future__ import annotations
@@ -31,9 +34,11 @@ from stakeflow import schemas
 from stakeflow.config import DEFAULT, Params
 from stakeflow.operators.filers import filer_quarters
 from stakeflow.operators.holdings import holdings_from
+from stakeflow.operators.identifiers import cusip_pairs
 from stakeflow.operators.market import security_quarters
 from stakeflow.operators.metrics import with_breadth_change
 from stakeflow.operators.panel import attach_to_universe, panel_components, ratio_or_zero
+from stakeflow.operators.relational import broadcast_if_small
 from stakeflow.sources.class_lines import manager_classes
 from stakeflow.sources.sinks import replace_partitions
 from stakeflow.sources.tables import Tables
@@ -59,7 +64,15 @@ def read_stored(spark: SparkSession, store: Store, name: str, schema) -> DataFra
     path = store.path(name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return rows.where(F.col("permno").isNotNull()) if "permno" in schema.fieldNames() else rows
+
+
+def replace_quarters(df: DataFrame, store: Store, name: str, schema, quarters: list[date]) -> None:
+    """Makes the rows of ``df`` the stored rows of ``quarters``; those without any become empty."""
+    marks = df.sparkSession.createDataFrame(
+        [tuple(q if c == "rdate" else None for c in schema.fieldNames()) for q in quarters], schema)
+    replace_partitions(df.select(*schema.fieldNames()).unionByName(marks), store.path(name), "rdate")
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -99,20 +112,22 @@ def _last_components_before(spark: SparkSession, store: Store, since: date) -> D
 
 
 def rebuild_panel_since(spark: SparkSession, store: Store, tables: Tables, since: date,
-                        until: date | None = None, params: Params = DEFAULT) -> None:
+                        until: date | None = None, params: Params = DEFAULT, sq: DataFrame | None = None) -> None:
     """Re-derives components and panel partitions for quarters from ``since`` (to ``until``)
     out of the stored holdings, reading earlier components back for the breadth lag."""
+    def in_range(df: DataFrame, column: str = "rdate") -> DataFrame:
+        df = df.where(F.col(column) >= F.lit(since))
+        return df if until is None else df.where(F.col(column) <= F.lit(until))
+
     classes = manager_classes(tables.manager_class_lines)
-    h = read_stored(spark, store, "holdings", schemas.HOLDINGS).where(F.col("rdate") >= F.lit(since))
-    sq = security_quarters(tables.stock_monthly, params)
-    if until is not None:
-        h = h.where(F.col("rdate") <= F.lit(until))
-        sq = sq.where(F.col("qdate") <= F.lit(until))
+    h = in_range(read_stored(spark, store, "holdings", schemas.HOLDINGS))
+    sq = in_range(sq if sq is not None else security_quarters(tables.stock_monthly, params), "qdate")
     new_comps = _materialize(panel_components(h, classes, params))
-    replace_partitions(new_comps, store.path("components"), "rdate")
-    lagged = _last_components_before(spark, store, since).unionByName(new_comps)
-    panel = panel_from_components(lagged, sq, since, params)
-    replace_partitions(panel.select(*schemas.PANEL.fieldNames()), store.path("panel"), "rdate")
+    panel = panel_from_components(_last_components_before(spark, store, since).unionByName(new_comps), sq, since, params)
+    panel = _materialize(panel.select(*schemas.PANEL.fieldNames()))
+    for name, df, schema in (("components", new_comps, schemas.COMPONENTS), ("panel", panel, schemas.PANEL)):
+        stored = in_range(read_stored(spark, store, name, schema))
+        replace_quarters(df, store, name, schema, _quarters(df.select("rdate").union(stored.select("rdate"))))
 
 
 # --- backfill --------------------------------------------------------------------------------
@@ -142,8 +157,8 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
         if bounds[0] is not None:
             pos = pos.where(F.col("fdate").between(F.lit(bounds[0]), F.lit(bounds[1])))
         h = holdings_from(fq_q, pos, tables.security_names, sq, params)
-        replace_partitions(h, store.path("holdings"), "rdate")
-        rebuild_panel_since(spark, store, tables, q, q, params)
+        replace_quarters(h, store, "holdings", schemas.HOLDINGS, [q])
+        rebuild_panel_since(spark, store, tables, q, q, params, sq)
         n = read_stored(spark, store, "panel", schemas.PANEL).where(F.col("rdate") == F.lit(q)).count()
         replace_partitions(spark.createDataFrame([(q, n)], schemas.PROGRESS), store.path("progress"), "rdate")
     return read_stored(spark, store, "panel", schemas.PANEL)
@@ -151,78 +166,68 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
 
 # --- refresh as inputs grow ------------------------------------------------------------------
 
-def vintage_fingerprints(positions: DataFrame) -> DataFrame:
-    """Per manager and vintage: line count and an order-free digest of the lines."""
-    digest = F.xxhash64(*[F.col(c) for c in positions.columns])
-    return (positions.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull())
-            .groupBy("mgrno", "fdate").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(digest.cast("decimal(38,0)")).alias("digest")))
-
-
-def input_fingerprints(tables: Tables) -> DataFrame:
-    """One row per reference input (market data, identifiers, classifications)."""
-    parts = []
-    for name in ("stock_monthly", "security_names", "manager_class_lines"):
-        df = getattr(tables, name)
-        parts.append(df.agg(F.lit(name).alias("input"), F.count(F.lit(1)).alias("n_rows"),
-                            F.coalesce(F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
-                            .alias("digest")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def changed_quarters(spark: SparkSession, store: Store, fq: DataFrame, vfp: DataFrame, ifp: DataFrame) -> tuple[list[date], bool]:
-    """Report quarters whose filer rows or position vintages changed since the stored run,
-    and whether a reference input changed (which affects every quarter)."""
-    old_fq = read_stored(spark, store, "filer_quarters", schemas.FILER_QUARTERS)
-    cols = schemas.FILER_QUARTERS.fieldNames()
-    fq_diff = fq.select(*cols).exceptAll(old_fq).unionByName(old_fq.exceptAll(fq.select(*cols)))
-    old_vfp = read_stored(spark, store, "vintage_fingerprints", schemas.VINTAGE_FINGERPRINTS)
-    v_diff = vfp.exceptAll(old_vfp).unionByName(old_vfp.exceptAll(vfp)).select("mgrno", "fdate").distinct()
-    via_positions = fq.join(v_diff, ["mgrno", "fdate"]).select("rdate")
-    quarters = _quarters(fq_diff.select("rdate").unionByName(via_positions))
-    old_ifp = read_stored(spark, store, "input_fingerprints", schemas.INPUT_FINGERPRINTS)
-    ref_changed = ifp.exceptAll(old_ifp).limit(1).count() > 0 or old_ifp.exceptAll(ifp).limit(1).count() > 0
-    return quarters, ref_changed
+def _digest(*columns) -> F.Column:
+    """An order-free digest of rows in which repeated rows count."""
+    return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
 
 
-def merge_holdings(spark: SparkSession, tables: Tables, store_root: str, params: Params = DEFAULT) -> list[date]:
-    quarters, _ = _merge_holdings(spark, tables, store_root, params)
-    return quarters
+def holdings_state(tables: Tables, fq: DataFrame, sq: DataFrame) -> DataFrame:
+    """Per report quarter, a digest of what its holdings are made from.
 
+    That is its filer rows, the position lines of their vintages with the
+    securities their codes stand for, and the market data of those vintages. New
+    quarters of market data, new securities and new codes leave the digests of
+    quarters without such positions as they are.
+    """
+    codes = cusip_pairs(tables.security_names)
+    lines = tables.positions.where(F.col("mgrno").isNotNull() & F.col("fdate").isNotNull())
+    vintages = (lines.join(broadcast_if_small(codes), lines["cusip"] == codes["ncusip"], "left")
+                .groupBy("mgrno", "fdate")
+                .agg(_digest("cusip", "shares", "permno").alias("lines")))
+    market = sq.groupBy(F.col("qdate").alias("fdate")).agg(_digest(*sq.columns).alias("market"))
+    return (fq.join(vintages, ["mgrno", "fdate"], "left").join(market, "fdate", "left")
+            .groupBy("rdate").agg(_digest(*fq.columns, "lines", "market").alias("digest")))
+
+
+def panel_state(tables: Tables, held: DataFrame, sq: DataFrame) -> DataFrame:
+    """Per quarter, a digest of its holdings' state, its own market data and its year's classifications."""
+    classes = manager_classes(tables.manager_class_lines)
+    by_year = classes.groupBy("year").agg(_digest(*classes.columns).alias("classes"))
+    market = sq.groupBy(F.col("qdate").alias("rdate")).agg(_digest(*sq.columns).alias("market"))
+    return (held.withColumnRenamed("digest", "held").join(market, "rdate", "full")
+            .withColumn("year", F.year("rdate")).join(by_year, "year", "left")
+            .groupBy("rdate").agg(_digest("held", "market", "classes").alias("digest")))
+
+
+def changed_quarters(spark: SparkSession, store: Store, name: str, state: DataFrame) -> list[date]:
+    """Quarters whose ``state`` is not the stored one, those that came or went included."""
+    old = read_stored(spark, store, name, schemas.STATE)
+    return _quarters(state.exceptAll(old).union(old.exceptAll(state)))
 
-def _merge_holdings(spark: SparkSession, tables: Tables, store_root: str,
-                    params: Params = DEFAULT) -> tuple[list[date], bool]:
+
+def merge_holdings(spark: SparkSession, tables: Tables, store_root: str, params: Params = DEFAULT) -> list[date]:
     """Brings the stored holdings up to date with the inputs; returns the quarters rewritten.
 
-    Only quarters whose filer rows (first vintages, flags, filer counts) or
-    position vintages changed are recomputed; a rerun on unchanged inputs finds
-    no change and writes nothing. If a changed quarter no longer has any row,
-    the table is rewritten whole, since an empty partition cannot be replaced.
+    Only quarters whose inputs changed are recomputed, from the positions of
+    their own vintages; a rerun on unchanged inputs writes nothing.
     """
     store = Store(store_root)
     fq = _materialize(filer_quarters(tables.filings, params))
-    vfp = _materialize(vintage_fingerprints(tables.positions))
-    ifp = _materialize(input_fingerprints(tables))
-    quarters, ref_changed = changed_quarters(spark, store, fq, vfp, ifp)
-    sq = security_quarters(tables.stock_monthly, params)
-    if ref_changed:
-        quarters = sorted(set(quarters) | set(_quarters(fq)))
+    sq = _materialize(security_quarters(tables.stock_monthly, params))
+    return _merge_holdings(spark, tables, store, fq, sq, _materialize(holdings_state(tables, fq, sq)), params)
+
+
+def _merge_holdings(spark: SparkSession, tables: Tables, store: Store, fq: DataFrame, sq: DataFrame,
+                    state: DataFrame, params: Params) -> list[date]:
+    quarters = changed_quarters(spark, store, "holdings_state", state)
     if quarters:
         target = fq.where(F.col("rdate").isin(*quarters))
-        h = _materialize(holdings_from(target, tables.positions, tables.security_names, sq, params))
-        written = set(_quarters(h))
-        stale = set(_quarters(read_stored(spark, store, "holdings", schemas.HOLDINGS))) - set(_quarters(fq))
-        if written != set(quarters) or stale:
-            full = _materialize(holdings_from(fq, tables.positions, tables.security_names, sq, params))
-            full.write.mode("overwrite").partitionBy("rdate").parquet(store.path("holdings"))
-        else:
-            replace_partitions(h, store.path("holdings"), "rdate")
-    fq.write.mode("overwrite").parquet(store.path("filer_quarters"))
-    vfp.write.mode("overwrite").parquet(store.path("vintage_fingerprints"))
-    ifp.write.mode("overwrite").parquet(store.path("input_fingerprints"))
-    return quarters, ref_changed
+        vintages = [r[0] for r in target.select("fdate").distinct().collect()]
+        positions = tables.positions.where(F.col("fdate").isin(*vintages))
+        h = holdings_from(target, positions, tables.security_names, sq, params)
+        replace_quarters(h, store, "holdings", schemas.HOLDINGS, quarters)
+        state.write.mode("overwrite").parquet(store.path("holdings_state"))
+    return quarters
 
 
 def refresh_panel(spark: SparkSession, tables: Tables, store_root: str, params: Params = DEFAULT) -> DataFrame:
@@ -230,29 +235,22 @@ def refresh_panel(spark: SparkSession, tables: Tables, store_root: str, params:
 
     Changed quarters get fresh holdings; the panel is re-derived from the
     earliest changed quarter onwards (breadth looks back), and nothing is
-    written when no input changed. Returns the stored panel.
+    written when no input changed. The panel has a state of its own, so it also
+    catches up with holdings that were merged without it. Returns the stored panel.
     """
     store = Store(store_root)
-    first_run = not _exists(spark, store.path("panel"))
-    quarters, ref_changed = _merge_holdings(spark, tables, store_root, params)
-    if first_run or ref_changed:
-        rebuild_all_panel(spark, store, tables, params)
-    elif quarters:
-        rebuild_panel_since(spark, store, tables, min(quarters), None, params)
+    fq = _materialize(filer_quarters(tables.filings, params))
+    sq = _materialize(security_quarters(tables.stock_monthly, params))
+    held = _materialize(holdings_state(tables, fq, sq))
+    _merge_holdings(spark, tables, store, fq, sq, held, params)
+    state = _materialize(panel_state(tables, held, sq))
+    quarters = changed_quarters(spark, store, "panel_state", state)
+    if quarters:
+        rebuild_panel_since(spark, store, tables, min(quarters), None, params, sq)
+        state.write.mode("overwrite").parquet(store.path("panel_state"))
     return read_stored(spark, store, "panel", schemas.PANEL)
 
 
-def rebuild_all_panel(spark: SparkSession, store: Store, tables: Tables, params: Params = DEFAULT) -> None:
-    """Components and panel for every quarter, from the stored holdings."""
-    classes = manager_classes(tables.manager_class_lines)
-    h = read_stored(spark, store, "holdings", schemas.HOLDINGS)
-    comps = _materialize(panel_components(h, classes, params))
-    comps.write.mode("overwrite").partitionBy("rdate").parquet(store.path("components"))
-    sq = security_quarters(tables.stock_monthly, params)
-    panel = panel_from_components(comps, sq, None, params).select(*schemas.PANEL.fieldNames())
-    panel.write.mode("overwrite").partitionBy("rdate").parquet(store.path("panel"))
-
-
 def ownership_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel built quarter by quarter into a fresh store; returns the stored panel."""
     from stakeflow.session import new_output_dir

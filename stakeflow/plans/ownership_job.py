@@ -23,8 +23,9 @@ from stakeflow.operators.filers import filer_quarters
 from stakeflow.operators.holdings import holdings_from
 from stakeflow.operators.market import security_quarters
 from stakeflow.operators.panel import ownership_panel_from
+from stakeflow.session import shared_dir
 from stakeflow.sources.class_lines import manager_classes, rejected_class_lines
-from stakeflow.sources.sinks import read_csv, read_parquet, write_csv, write_parquet
+from stakeflow.sources.sinks import read_parquet, write_csv, write_parquet
 from stakeflow.sources.tables import Tables
 
 
@@ -42,24 +43,20 @@ def run_ownership_job(spark: SparkSession, tables: Tables, out_dir: str, params:
                      f"{out_dir}/rejected_class_lines")
     write_parquet(rejected_class_lines(tables.manager_class_lines), out.rejected_class_lines)
 
-    sq = security_quarters(tables.stock_monthly, params)
+    shared_dir(spark)
+    sq = security_quarters(tables.stock_monthly, params).checkpoint()
     write_csv(sq, out.security_quarters)
-    sq_stored = read_csv(spark, out.security_quarters, schemas.SECURITY_QUARTERS)
 
     fq = filer_quarters(tables.filings, params)
-    h = holdings_from(fq, tables.positions, tables.security_names, sq_stored, params)
+    h = holdings_from(fq, tables.positions, tables.security_names, sq, params)
     write_parquet(h, out.holdings, partition_by="rdate")
     h_stored = read_parquet(spark, out.holdings, schemas.HOLDINGS)
 
     classes = manager_classes(tables.manager_class_lines)
-    panel = ownership_panel_from(h_stored, sq_stored, classes, params)
+    panel = ownership_panel_from(h_stored, sq, classes, params)
     write_parquet(panel.orderBy("permno", "rdate"), out.panel)
     return out
 
 
 def read_panel(spark: SparkSession, out: JobOutputs) -> DataFrame:
     return read_parquet(spark, out.panel, schemas.PANEL)
-
-
-def read_holdings(spark: SparkSession, out: JobOutputs) -> DataFrame:
-    return read_parquet(spark, out.holdings, schemas.HOLDINGS)

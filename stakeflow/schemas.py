@@ -21,14 +21,9 @@ PANEL = _schema(("permno", _L), ("rdate", _D), ("numowners", _L), ("io_total", _
 
 REJECTED_LINES = _schema(("line", T.StringType()), ("reason", T.StringType()))
 
-FILER_QUARTERS = _schema(("mgrno", _L), ("rdate", _D), ("fdate", _D), ("first_report", _I), ("last_report", _I),
-                         ("num_inst", _L))
-
 COMPONENTS = _schema(("permno", _L), ("rdate", _D), ("numowners", _L), ("newinst", _L), ("oldinst", _L),
                      ("numinst", _L), ("io_total", _F), ("io_ss", _F), ("s_ded", _F), ("s_qix", _F), ("s_tra", _F))
 
-VINTAGE_FINGERPRINTS = _schema(("mgrno", _L), ("fdate", _D), ("n_lines", _L), ("digest", T.DecimalType(38, 0)))
-
-INPUT_FINGERPRINTS = _schema(("input", T.StringType()), ("n_rows", _L), ("digest", T.DecimalType(38, 0)))
+STATE = _schema(("rdate", _D), ("digest", T.DecimalType(38, 0)))
 
 PROGRESS = _schema(("rdate", _D), ("n_rows", _L))

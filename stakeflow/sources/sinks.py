@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -15,8 +16,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("nullValue", "NA").csv(path)
 
 
+def one_task_per_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    """Brings the rows of a stored partition together, so that not every task writes a file into every folder.
+
+    Adaptive execution splits partitions that are too large for one task.
+    """
+    return df.hint("rebalance", F.col(partition_by))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, sort_by: list[str] | None = None) -> None:
     """Parquet, optionally partitioned; ``sort_by`` orders rows within each output file."""
+    if partition_by:
+        df = one_task_per_partition(df, partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     w = df.write.mode("errorifexists")
@@ -32,7 +43,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     partition at job commit, so a failed task or a lost executor never leaves
     half a partition behind.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (one_task_per_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 

@@ -10,7 +10,7 @@ from stakeflow.sources.sinks import replace_partitions
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the Parquet files landing anywhere below ``landing_dir``, oldest first.
 
     Sub-folders are only a delivery layout: no partition columns are inferred from them.

@@ -40,7 +40,7 @@ ARRIVALS = T.StructType([
 # --- classification lines --------------------------------------------------------------------
 
 def class_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Parses classification lines as they arrive; lines that do not parse are written
     aside with the reason. Both outputs are exactly-once file sinks."""
     lines = read_landing(spark, landing_dir, MANAGER_CLASS_LINES, max_files_per_trigger)
@@ -56,7 +56,7 @@ def class_lines_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
 # --- filings ---------------------------------------------------------------------------------
 
 def first_vintage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1000) -> DataFrame:
     """Keeps each manager report's earliest vintage and vintage count as filings arrive.
 
     The streaming aggregate holds, per (mgrno, rdate), the earliest vintage and
@@ -93,7 +93,7 @@ def arrivals_from(first_vintages: DataFrame) -> DataFrame:
 
 
 def filing_arrivals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1000) -> DataFrame:
     """Per report date counts of arrived, late and restated reports, kept current as filings arrive."""
     first_vintage_stream(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger)
     return stored_or_empty(spark, f"{out_dir}/arrivals", ARRIVALS)
@@ -102,7 +102,7 @@ def filing_arrivals_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 # --- positions -------------------------------------------------------------------------------
 
 def positions_stream_clean(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1000) -> DataFrame:
     """Appends usable position lines once each (however far apart repeats arrive) to a
     table partitioned by vintage, and quarantines the rest with a reason."""
     raw = read_landing(spark, landing_dir, POSITIONS, max_files_per_trigger)
@@ -160,7 +160,7 @@ def holdings_stream(spark: SparkSession, tables: Tables, landing_dir: str, out_d
 
 
 def ownership_panel_stream(spark: SparkSession, tables: Tables, landing_dir: str, out_dir: str,
-                           checkpoint_dir: str, params: Params = DEFAULT, max_files_per_trigger: int = 1) -> DataFrame:
+                           checkpoint_dir: str, params: Params = DEFAULT, max_files_per_trigger: int = 1000) -> DataFrame:
     """The ownership panel kept current as position lines arrive.
 
     Holdings are folded in as in ``holdings_stream``; after each micro-batch the
