@@ -12,6 +12,7 @@ executor memory.
 
 from __future__ import annotations
 
+from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,14 +169,14 @@ def ownership_panel_stream(spark: SparkSession, tables: Tables, landing_dir: str
     breadth looks back to the previous quarter with holders). Before the first
     line arrives the panel holds every security-quarter with no holders.
     """
-    from stakeflow.plans.incremental import Store, _exists, rebuild_all_panel, rebuild_panel_since
+    from stakeflow.plans.incremental import Store, _exists, read_stored, rebuild_panel_since
 
     store = Store(out_dir)
     if not _exists(spark, store.path("panel")):
-        rebuild_all_panel(spark, store, tables, params)
+        rebuild_panel_since(spark, store, tables, date.fromisoformat(params.start), None, params)
 
     def refresh(quarters: list) -> None:
         rebuild_panel_since(spark, store, tables, min(quarters), None, params)
 
     holdings_stream(spark, tables, landing_dir, out_dir, checkpoint_dir, params, max_files_per_trigger, refresh)
-    return stored_or_empty(spark, store.path("panel"), schemas.PANEL)
+    return read_stored(spark, store, "panel", schemas.PANEL)
