@@ -94,9 +94,11 @@ def repetitions(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
 
 
 def _with_repetitions(rows: DataFrame, repeats: DataFrame, size: Column, seed: int) -> DataFrame:
-    r, t = rows.alias("r"), repeats.alias("t")
+    # As columns, the keys are computed once per row and not for every comparison of the sort.
+    keyed = rows.withColumn("_size_class", _size_class(size)).withColumn("_part", _part(F.col("doc_id"), seed))
+    r, t = keyed.alias("r"), repeats.alias("t")
     return r.join(t, F.col("r.source").eqNullSafe(F.col("t.source"))
-                  & (_size_class(size) == F.col("t.size_class")) & (_part(F.col("r.doc_id"), seed) == F.col("t.part")))
+                  & (F.col("r._size_class") == F.col("t.size_class")) & (F.col("r._part") == F.col("t.part")))
 
 
 def mix_sizes(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -108,7 +110,7 @@ def mix_sizes(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    joined = _with_repetitions(sizes, repetitions(sizes, seed=seed), F.col("r.size"), seed)
+    joined = _with_repetitions(sizes, repetitions(sizes, seed=seed), F.col("size"), seed)
     return joined.select("r.doc_id", "r.size", F.col("t.source_size").cast("long").alias("source_size"), "t.target",
                          (F.col("r.size") * F.col("t.repeats")).cast("long").alias("taken"))
 
@@ -117,6 +119,6 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` in the proportions of the mix: each row as often as it is taken, or not at all."""
     shared_dir(docs.sparkSession)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    joined = _with_repetitions(docs, repetitions(sizes, seed=seed), word_count(F.col("r.text")), seed)
+    joined = _with_repetitions(docs, repetitions(sizes, seed=seed), word_count(F.col("text")), seed)
     copies = F.explode(F.array_repeat(F.lit(1), F.col("t.repeats")))
     return joined.select(*[F.col(f"r.`{c}`") for c in docs.columns], copies.alias("_copy")).drop("_copy")
