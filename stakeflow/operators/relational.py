@@ -29,6 +29,17 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return rows.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
 
 
+def with_deciles(stocks: DataFrame, by: str) -> DataFrame:
+    """``stocks`` with ``decile``: 1 to 10 by rank of ``by`` within each ``rdate``, equal values together.
+
+    The rank is a window over one quarter with one row per listed security, so a
+    task holds at most one quarter's securities, never holdings.
+    """
+    below = F.rank().over(Window.partitionBy("rdate").orderBy(by)) - 1
+    n = F.count(F.lit(1)).over(Window.partitionBy("rdate"))
+    return stocks.withColumn("decile", (F.floor(F.lit(10) * below / n) + 1).cast("int"))
+
+
 # Narrow dimension rows (ids, dates, a few doubles) take well under 100 bytes each, so this bound keeps a
 # broadcast table below about 200 MB per executor.
 BROADCAST_MAX_ROWS = 2_000_000

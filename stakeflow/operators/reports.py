@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeflow.config import DEFAULT, Params
@@ -10,7 +10,7 @@ from stakeflow.functions import previous_quarter_end, safe_divide
 from stakeflow.operators.filers import filer_type_codes
 from stakeflow.operators.holdings import held
 from stakeflow.operators.panel import attach_to_universe, class_counts, class_presence, ratio_or_zero
-from stakeflow.operators.relational import broadcast_if_small, top_k_per_group
+from stakeflow.operators.relational import broadcast_if_small, top_k_per_group, with_deciles
 
 QUANTILE_ACCURACY = 10000  # rank error at most 1/10000 of the group's rows
 
@@ -127,17 +127,8 @@ def approx_ior_quantiles(panel: DataFrame) -> DataFrame:
 
 
 def ownership_size_deciles(panel: DataFrame) -> DataFrame:
-    """Ownership by market-cap decile; equal ``me`` share a decile.
-
-    The rank is a window over one quarter of the panel, which has one row per
-    listed security, so a task holds at most one quarter's securities.
-    """
-    from pyspark.sql import Window
-
-    rows = panel.where(F.col("me").isNotNull())
-    w = Window.partitionBy("rdate").orderBy("me")
-    n = F.count(F.lit(1)).over(Window.partitionBy("rdate"))
-    ranked = rows.withColumn("decile", (F.floor(F.lit(10) * (F.rank().over(w) - 1) / n) + 1).cast("int"))
+    """Ownership by market-cap decile; equal ``me`` share a decile."""
+    ranked = with_deciles(panel.where(F.col("me").isNotNull()), "me")
     return (ranked.groupBy("rdate", "decile")
             .agg(F.count(F.lit(1)).alias("n_stocks"), F.avg("ior").alias("mean_ior"),
                  (F.sum(F.coalesce(F.col("io_total"), F.lit(0.0))) / F.sum("tso")).alias("vw_ior"),
@@ -152,25 +143,48 @@ def quarterly_type_rollup(typed: DataFrame) -> DataFrame:
     return agg.where(F.col("_g").isin(0, 1, 3)).select(level.alias("level"), "rdate", "tqi", "shares", "n_rows")
 
 
-# Relative margin by which the type ratios must exceed ``ior`` to count as double counting: when every
-# holder is classified once, the ratios add up to ``ior`` exactly in arithmetic but may land one rounding
-# step above it in floating point.
-TYPE_EXCESS_MARGIN = 1e-9
+def panel_quality_summary(panel: DataFrame, h: DataFrame, parsed_classes: DataFrame,
+                          params: Params = DEFAULT) -> DataFrame:
+    """Per quarter counts of panel rows, missing ownership, ownership above one and type excess.
 
-
-def panel_quality_summary(panel: DataFrame) -> DataFrame:
-    """Per quarter counts of panel rows, missing ownership, ownership above one and type excess."""
+    The type ratios of a stock add up to more than its ownership ratio when
+    repeated classifications outweigh missing ones. That is decided from the
+    shares: each holding counts once for every classification beyond the first,
+    and negatively without one, so rounded ratios play no part.
+    """
     c = F.col
-    excess = c("io_ded") + c("io_qix") + c("io_tra") > c("ior") * F.lit(1 + TYPE_EXCESS_MARGIN)
-    return panel.groupBy("rdate").agg(
+    counts = class_counts(parsed_classes, "tqi", params.investor_types)
+    n_types = sum((c(f"n_{t.lower()}") for t in params.investor_types), F.lit(0))
+    counts = broadcast_if_small(counts.select("mgrno", "year", n_types.alias("n_types")))
+    excess = (held(h).withColumn("year", F.year("rdate")).join(counts, ["mgrno", "year"], "left")
+              .groupBy("permno", "rdate")
+              .agg(F.sum(c("shares_adj") * (F.coalesce("n_types", F.lit(0)) - 1)).alias("_excess")))
+    return panel.join(excess, ["permno", "rdate"], "left").groupBy("rdate").agg(
         F.count(F.lit(1)).alias("n_stocks"),
         F.count_if(c("io_missing") == 1).alias("n_missing"),
         F.count_if(c("io_g1") == 1).alias("n_g1"),
-        F.count_if(excess).alias("n_types_over"),
+        F.count_if(c("_excess") > 0).alias("n_types_over"),
         F.count_if(c("p").isNull()).alias("n_null_price"),
         F.avg("ior").alias("mean_ior"))
 
 
+def ownership_known_history(h: DataFrame, sq: DataFrame) -> DataFrame:
+    """What was known of each stock's ownership from each date on, as late reports came in.
+
+    One row per stock, quarter and vintage that added holders, valid from
+    ``known_from`` until before ``known_to`` (NULL: still valid). Holdings are
+    added up per vintage first; the running totals see one row per vintage.
+    """
+    universe = broadcast_if_small(sq.where(F.col("tso") > 0).select("permno", F.col("qdate").alias("rdate"), "tso"))
+    added = (held(h).groupBy("permno", "rdate", F.col("fdate").alias("known_from"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("shares_adj").alias("_shares")).join(universe, ["permno", "rdate"]))
+    w = Window.partitionBy("permno", "rdate").orderBy("known_from")
+    total = F.sum("_shares").over(w)
+    return added.select("permno", "rdate", "known_from", F.lead("known_from").over(w).alias("known_to"),
+                        F.sum("_n").over(w).alias("numowners"), total.alias("io_total"),
+                        (total / F.col("tso")).alias("ior"))
+
+
 def ownership_change(panel: DataFrame) -> DataFrame:
     """Quarter-on-quarter change in ownership ratio and owner count (previous calendar quarter only)."""
     cur = panel.select("permno", "rdate", "ior", "numowners")

@@ -114,8 +114,6 @@ def holding_spells(h: DataFrame) -> DataFrame:
             .drop("_island"))
 
 
-
-
 def position_initiations(changes: DataFrame) -> DataFrame:
     """Per stock and quarter: managers opening a new position, closing one out, and keeping one.
 
@@ -130,3 +128,22 @@ def position_initiations(changes: DataFrame) -> DataFrame:
         F.count_if((prev > 0) & (now == 0)).alias("n_terminations"),
         F.count_if((prev > 0) & (now > 0)).alias("n_continuing"),
     ).withColumn("net_owner_change", F.col("n_initiations") - F.col("n_terminations"))
+
+
+def flow_induced_trading(changes: DataFrame, sq: DataFrame) -> DataFrame:
+    """Trades in each stock that its holders' money flows explain, next to those they made.
+
+    A manager's flow is the growth of its portfolio at constant prices. If it
+    scaled all positions alike, it would trade that share of each of them.
+    """
+    p = broadcast_if_small(sq.select("permno", F.col("qdate").alias("rdate"), "p"))
+    # Read twice: for the managers' flows and for their positions.
+    rows = changes.join(p, ["permno", "rdate"], "left").checkpoint()
+    flows = (rows.where(F.col("p").isNotNull()).groupBy("mgrno", "rdate")
+             .agg(safe_divide(F.sum(F.col("trade") * F.col("p")), F.sum(F.col("shares_prev") * F.col("p"))).alias("flow"))
+             .where(F.col("flow").isNotNull()))
+    before = F.col("shares_prev")
+    return (rows.where(before > 0).join(broadcast_if_small(flows), ["mgrno", "rdate"]).groupBy("permno", "rdate")
+            .agg(F.count(F.lit(1)).alias("n_managers"), F.sum(before).alias("held_before"),
+                 F.sum(before * F.col("flow")).alias("expected_trade"), F.sum("trade").alias("actual_trade"))
+            .withColumn("pressure", F.col("expected_trade") / F.col("held_before")))

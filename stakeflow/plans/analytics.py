@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeflow.config import DEFAULT
-from stakeflow.operators import filers, graphs, identifiers, quality, reports, trades
+from stakeflow.operators import filers, graphs, identifiers, quality, reports, returns, successors, trades
 from stakeflow.operators.filers import filer_quarters as build_filer_quarters
 from stakeflow.operators.holdings import holdings_from
 from stakeflow.operators.market import security_quarters as build_security_quarters
+from stakeflow.operators.metrics import ownership_metrics as build_ownership_metrics
 from stakeflow.operators.panel import ownership_panel_from
 from stakeflow.session import new_output_dir
 from stakeflow.sources.class_lines import manager_classes, parse_class_lines
@@ -225,7 +226,8 @@ def ownership_size_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.panel_quality_summary(Built(spark, data_dir).panel)
+    b = Built(spark, data_dir, reuse_holdings=True)
+    return reports.panel_quality_summary(b.panel, b.h, b.parsed)
 
 
 def ownership_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +302,34 @@ def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_initiations(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, closed and continuing positions per stock and quarter among continuing filers."""
     return trades.position_initiations(Built(spark, data_dir, reuse_holdings=True).changes)
+
+
+def flow_induced_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return trades.flow_induced_trading(b.changes, b.sq)
+
+
+# --- returns and histories -------------------------------------------------------------------
+
+def breadth_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return returns.breadth_portfolio_returns(build_ownership_metrics(b.h), b.sq)
+
+
+def ownership_return_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return returns.ownership_return_regressions(build_ownership_metrics(b.h), b.sq)
+
+
+def manager_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return returns.manager_performance(b.h, b.sq)
+
+
+def ownership_known_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return reports.ownership_known_history(b.h, b.sq)
+
+
+def manager_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return successors.manager_successors(Built(spark, data_dir).h)
