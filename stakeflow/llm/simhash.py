@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.operators.components import connected_components
-from stakeflow.session import shared_dir
+from stakeflow.session import new_output_dir, shared_dir
 
 HASH_SEED = 42
 FINGERPRINT_BITS = 64
@@ -176,11 +176,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with the document of smallest ``doc_id`` of each group of near-duplicates.
+    """``docs`` with exactly one row of each group of near-duplicates: that of smallest ``doc_id``.
 
-    Of repeated rows with that id, all stay. Rows with a null id are judged by
-    no name of their own and stay.
+    Rows are told apart by a stored number of their own, so repeated rows count
+    as copies of each other, and one id may stand on several different texts.
+    A row without an id stays only if its group has no row with one.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    path = new_output_dir(docs.sparkSession, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = near_duplicates(numbered.select(name.alias("name"), "text"), shingle_words, max_distance, id_col="name")
+    first = groups.where(F.col("name.row") == F.col("component_id.row")).select(F.col("name.row").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)

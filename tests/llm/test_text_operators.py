@@ -53,6 +53,16 @@ def test_near_duplicate_groups(spark, texts):
     assert simhash.keep_one_per_group(_docs(spark, texts)).count() == len(set(parent))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(50)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (3, c), (None, d)])
+
+
 def test_shared_lines_stay_in_the_last_document(spark, texts):
     found = line_dedup.drop_shared_lines(_docs(spark, texts)).toPandas().set_index("doc_id")
     key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
