@@ -17,10 +17,10 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var"}
 # Elements whose text is never part of an article.
-DROPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button",
+DROPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "button",
            "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu"}
-DROPPED_ROLES = {"navigation", "contentinfo", "complementary", "search", "dialog", "alert", "banner", "menu", "form"}
-# Words in a class or id that mark such elements.
+DROPPED_ROLES = {"navigation", "contentinfo", "complementary", "search", "dialog", "alert", "banner", "menu"}
+# Words in a class or id that mark such elements, unless they turn out to be wrapped around the article.
 DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav",
                  "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "sidebar", "widget",
                  "footer", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter",
@@ -30,6 +30,9 @@ DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "
 HEADER_NAMES = {"header", "masthead"}
 ARTICLE_NAMES = {"article", "post", "entry", "story"}
 ARTICLE = {"article", "main"}
+# A marked element with more than this share of the page's sentences is a wrapper. If the mark is the whole of a
+# name ("comments", not "with-comments"), it takes nearly all of them.
+WRAPPER_SHARE, NAMED_WRAPPER_SHARE = 0.5, 0.9
 CONTAINERS = ARTICLE | {"html", "body", "section", "div", "table", "tbody", "tr", "td", "center"}
 # An opening tag of the first kind ends an open element of the second, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -45,6 +48,8 @@ class _Element:
     parent: int
     dropped: bool
     in_article: bool
+    # The share of the page's sentences up to which the element is dropped for its name; None without such a name.
+    marked: float | None = None
 
 
 @dataclass
@@ -76,8 +81,10 @@ class _Page(HTMLParser):
         parent = self.elements[self.open[-1]]
         path = parent.path if tag in INLINE else f"{parent.path}/{tag}"
         in_article = parent.in_article or tag in ARTICLE
-        dropped = parent.dropped or self._is_dropped(tag, dict(attrs), in_article)
-        self.elements.append(_Element(tag, path, self.open[-1], dropped, in_article))
+        attrs = dict(attrs)
+        dropped = (parent.dropped or tag in DROPPED or "hidden" in attrs
+                   or (attrs.get("role") or "").lower() in DROPPED_ROLES)
+        self.elements.append(_Element(tag, path, self.open[-1], dropped, in_article, self._mark(tag, attrs, in_article)))
         self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag, attrs):
@@ -115,14 +122,33 @@ class _Page(HTMLParser):
                 return
 
     @staticmethod
-    def _is_dropped(tag, attrs, in_article):
-        if tag in DROPPED or "hidden" in attrs or (attrs.get("role") or "").lower() in DROPPED_ROLES:
-            return True
-        if tag in ARTICLE or tag in ("html", "body"):
-            return False
-        names = set(_NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
+    def _mark(tag, attrs, in_article):
+        if tag in ("html", "body"):
+            return None
+        given = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
+        names = set(_NAME.findall(given))
         header = (tag == "header" or names & HEADER_NAMES) and not in_article and not names & ARTICLE_NAMES
-        return bool(header or names & DROPPED_NAMES)
+        if DROPPED_NAMES & set(given.split()):
+            return NAMED_WRAPPER_SHARE
+        return WRAPPER_SHARE if header or names & DROPPED_NAMES or "form" in (tag, attrs.get("role")) else None
+
+    def drop_marked(self):
+        """Drops marked elements and their blocks, except those around an article or most of the page's sentences."""
+        sentences, articles = [0] * len(self.elements), [False] * len(self.elements)
+        for block in self.blocks:
+            if PUNCTUATION.search(block.text):
+                sentences[block.element] += len(block.text)
+        # Elements are numbered in page order, so children come after their parents.
+        for at in range(len(self.elements) - 1, 0, -1):
+            element = self.elements[at]
+            sentences[element.parent] += sentences[at]
+            # Each reader comment or teaser can be an article too; its own name tells.
+            own = element.tag in ARTICLE and element.marked is None and sentences[at] > 0
+            articles[element.parent] |= articles[at] or own
+        for at, element in enumerate(self.elements[1:], 1):
+            wrapper = element.tag in ARTICLE or articles[at] or sentences[at] > (element.marked or 0) * sentences[0]
+            element.dropped |= self.elements[element.parent].dropped or element.marked is not None and not wrapper
+        self.blocks = [b for b in self.blocks if not self.elements[b.element].dropped]
 
 
 def _smooth(values: list[float]) -> list[float]:
@@ -149,7 +175,9 @@ def main_text(html: str | None) -> str:
     """The text of the article in ``html``, blocks joined by one blank; empty if there is none.
 
     Menus, site headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out by their tags, roles and names. Of
+    styles and reader comments are left out by their tags, roles and names. A
+    name or form around an article or most of the page's sentences is that of a
+    wrapper and drops nothing. Of
     the rest, text length and punctuation are added up per root-to-leaf tag path,
     smoothed over neighbouring blocks and fused; blocks above a threshold are the
     content. The smallest container that holds nearly all of it is the article,
@@ -161,6 +189,7 @@ def main_text(html: str | None) -> str:
     for block in page.blocks:
         block.text = " ".join("".join(block.parts).split())
     page.blocks = [b for b in page.blocks if b.text]
+    page.drop_marked()
     if not page.blocks:
         return ""
     held = defaultdict(int)

@@ -164,6 +164,18 @@ def test_article_text_without_its_surroundings():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='content-sidebar-wrap'",
+                                     "div id='post-with-comments'", "form action='/'", "div class=widget"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_their_surroundings_keep_the_article(wrapper, inner):
+    text = " ".join(["One long sentence, with a comma.", "Another one follows it, as long."] * 8)
+    page = (f"<body><{wrapper}><{inner}><p>{text}</p></{inner}>"
+            "<div class=comments><article class=comment><p>Nice.</p></article></div>"
+            f"</{wrapper.split()[0]}>"
+            "<div class=sidebar-left>Top, stories.</div><form><label>Your name, please.</label></form></body>")
+    assert html_text.main_text(page) == text
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rows = [f"http://news{i}.example.net/a/{i % 7}" for i in range(300)]
     rows += [f"http://x{i * 7919}-{i}-win.example.net/{i * 104729}?a={i}&b={i * 31}&c=1" for i in range(300)]
