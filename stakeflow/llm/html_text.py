@@ -30,10 +30,14 @@ DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "
 HEADER_NAMES = {"header", "masthead"}
 ARTICLE_NAMES = {"article", "post", "entry", "story"}
 ARTICLE = {"article", "main"}
-# A marked element with more than this share of the page's sentences is a wrapper. If the mark is the whole of a
-# name ("comments", not "with-comments"), it takes nearly all of them.
+# A marked element with more than this share of the page's text outside of links is a wrapper. If the
+# mark is the whole of a name ("comments", not "with-comments"), it takes nearly all of it.
 WRAPPER_SHARE, NAMED_WRAPPER_SHARE = 0.5, 0.9
 CONTAINERS = ARTICLE | {"html", "body", "section", "div", "table", "tbody", "tr", "td", "center"}
+SECTIONS = ARTICLE | {"", "html", "body", "section", "div", "center", "form"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# The score of a plain paragraph: 100 characters with two marks of punctuation. It is content on any page.
+PARAGRAPH_SCORE = 300
 # An opening tag of the first kind ends an open element of the second, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -48,8 +52,9 @@ class _Element:
     parent: int
     dropped: bool
     in_article: bool
-    # The share of the page's sentences up to which the element is dropped for its name; None without such a name.
+    # The share of the page's text up to which the element is dropped for its name; None without such a name.
     marked: float | None = None
+    in_link: bool = False
 
 
 @dataclass
@@ -57,6 +62,8 @@ class _Block:
     element: int
     parts: list[str] = field(default_factory=list)
     text: str = ""
+    # Characters outside of links.
+    plain: int = 0
 
 
 class _Page(HTMLParser):
@@ -84,7 +91,8 @@ class _Page(HTMLParser):
         attrs = dict(attrs)
         dropped = (parent.dropped or tag in DROPPED or "hidden" in attrs
                    or (attrs.get("role") or "").lower() in DROPPED_ROLES)
-        self.elements.append(_Element(tag, path, self.open[-1], dropped, in_article, self._mark(tag, attrs, in_article)))
+        self.elements.append(_Element(tag, path, self.open[-1], dropped, in_article, self._mark(tag, attrs, in_article),
+                                      parent.in_link or tag == "a" and "href" in attrs))
         self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag, attrs):
@@ -111,6 +119,8 @@ class _Page(HTMLParser):
             self.blocks.append(_Block(at))
             self.same_block = True
         self.blocks[-1].parts.append(data)
+        if not self.elements[self.open[-1]].in_link:
+            self.blocks[-1].plain += len(data.strip())
 
     def _close_implied(self, tags):
         for at in range(len(self.open) - 1, 0, -1):
@@ -133,42 +143,60 @@ class _Page(HTMLParser):
         return WRAPPER_SHARE if header or names & DROPPED_NAMES or "form" in (tag, attrs.get("role")) else None
 
     def drop_marked(self):
-        """Drops marked elements and their blocks, except those around an article or most of the page's sentences."""
-        sentences, articles = [0] * len(self.elements), [False] * len(self.elements)
+        """Drops marked elements and their blocks, except those around an article or most of the page's text."""
+        chars, articles = [0] * len(self.elements), [False] * len(self.elements)
         for block in self.blocks:
-            if PUNCTUATION.search(block.text):
-                sentences[block.element] += len(block.text)
+            chars[block.element] += block.plain
         # Elements are numbered in page order, so children come after their parents.
         for at in range(len(self.elements) - 1, 0, -1):
             element = self.elements[at]
-            sentences[element.parent] += sentences[at]
+            chars[element.parent] += chars[at]
             # Each reader comment or teaser can be an article too; its own name tells.
-            own = element.tag in ARTICLE and element.marked is None and sentences[at] > 0
+            own = element.tag in ARTICLE and element.marked is None and chars[at] > 0
             articles[element.parent] |= articles[at] or own
         for at, element in enumerate(self.elements[1:], 1):
-            wrapper = element.tag in ARTICLE or articles[at] or sentences[at] > (element.marked or 0) * sentences[0]
+            wrapper = element.tag in ARTICLE or articles[at] or chars[at] > (element.marked or 0) * chars[0]
             element.dropped |= self.elements[element.parent].dropped or element.marked is not None and not wrapper
         self.blocks = [b for b in self.blocks if not self.elements[b.element].dropped]
 
 
-def _smooth(values: list[float]) -> list[float]:
-    padded = [values[0], *values, values[-1]]
-    return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
-
-
-def _content_blocks(page: _Page) -> list[int]:
-    """Blocks whose tag path carries much text and punctuation per node, next to others of that kind."""
+def _content_paths(page: _Page) -> set[str]:
+    """Tag paths that carry much text outside of links, and much punctuation, per node."""
     nodes, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
     paths = [page.elements[b.element].path for b in page.blocks]
     for path, block in zip(paths, page.blocks):
         nodes[path] += 1
-        chars[path] += len(block.text)
+        chars[path] += block.plain
         marks[path] += len(PUNCTUATION.findall(block.text))
-    length = _smooth([chars[p] / nodes[p] for p in paths])
-    punctuation = _smooth([marks[p] / nodes[p] for p in paths])
-    fused = [a * (1 + b) for a, b in zip(length, punctuation)]
-    threshold = sum(fused) / len(fused) / 2
-    return [i for i, value in enumerate(fused) if value >= threshold]
+    scores = {p: chars[p] / n * (1 + marks[p] / n) for p, n in nodes.items()}
+    threshold = min(sum(scores[p] for p in paths) / len(paths) / 2, PARAGRAPH_SCORE)
+    return {p for p, score in scores.items() if score >= threshold}
+
+
+def _content_blocks(page: _Page) -> list[_Block]:
+    """All blocks on content paths, and the short ones that belong to them, in page order."""
+    def section(at: int) -> int:
+        while page.elements[at].tag not in SECTIONS:
+            at = page.elements[at].parent
+        return at
+
+    paths = _content_paths(page)
+    kept = [page.elements[b.element].path in paths for b in page.blocks]
+    first, last = kept.index(True), len(kept) - 1 - kept[::-1].index(True)
+    sections = {section(b.element) for b, keep in zip(page.blocks, kept) if keep}
+    introduces = False
+    for i in range(len(kept) - 1, -1, -1):
+        block, tag = page.blocks[i], page.elements[page.blocks[i].element].tag
+        if kept[i]:
+            introduces = True
+        elif 2 * block.plain < len(block.text):
+            introduces = False
+        elif tag in HEADINGS:
+            kept[i] = introduces
+        elif tag not in SECTIONS:
+            # A paragraph in a box of its own can be an advert; list items, table cells and code are none.
+            kept[i] = section(block.element) in sections or tag != "p" and first < i < last
+    return [b for b, keep in zip(page.blocks, kept) if keep]
 
 
 def main_text(html: str | None) -> str:
@@ -176,12 +204,14 @@ def main_text(html: str | None) -> str:
 
     Menus, site headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and reader comments are left out by their tags, roles and names. A
-    name or form around an article or most of the page's sentences is that of a
-    wrapper and drops nothing. Of
-    the rest, text length and punctuation are added up per root-to-leaf tag path,
-    smoothed over neighbouring blocks and fused; blocks above a threshold are the
-    content. The smallest container that holds nearly all of it is the article,
-    and every block in it is kept, however short.
+    name or form around an article or most of the page's text is that of a
+    wrapper and drops nothing.
+
+    Of the rest, text length and punctuation are added up per root-to-leaf tag
+    path and fused; every block on a path above a threshold is content, wherever
+    on the page it stands. Shorter blocks join if they are no links and share a
+    section with content, or are headings above it, or list items, table cells
+    or the like amid it.
     """
     page = _Page()
     page.feed(html or "")
@@ -192,24 +222,7 @@ def main_text(html: str | None) -> str:
     page.drop_marked()
     if not page.blocks:
         return ""
-    held = defaultdict(int)
-    total = 0
-    for i in _content_blocks(page):
-        size, at = len(page.blocks[i].text), page.blocks[i].element
-        total += size
-        while at >= 0:
-            held[at] += size
-            at = page.elements[at].parent
-    # Elements are numbered in page order, so the last that fits is the innermost.
-    articles = [at for at, size in held.items() if page.elements[at].tag == "article" and 2 * size >= total]
-    around = [at for at, size in held.items() if page.elements[at].tag in CONTAINERS and 10 * size >= 9 * total]
-    root = min(articles, default=None) if articles else max(around, default=0)
-
-    inside = {root}
-    for at in range(root + 1, len(page.elements)):
-        if page.elements[at].parent in inside:
-            inside.add(at)
-    return " ".join(b.text for b in page.blocks if b.element in inside)
+    return " ".join(b.text for b in _content_blocks(page))
 
 
 @F.pandas_udf(StringType())

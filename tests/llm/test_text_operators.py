@@ -176,6 +176,16 @@ def test_wrappers_named_like_their_surroundings_keep_the_article(wrapper, inner)
     assert html_text.main_text(page) == text
 
 
+def test_article_text_comes_from_the_whole_page_and_leaves_out_what_is_none():
+    long = "A sentence of some length, as articles have them, stands here. " * 3
+    menu = "<ul>" + "<li><a href='/x'>Other page</a></li>" * 4 + "</ul>"
+    page = (f"<body>{menu}<div><h1>Title</h1></div><div><p>Lead. {long}</p></div>"
+            f"<article><p>One. {long}</p><p>Two. {long}</p>{menu}<div>Buy now</div><ul><li>point</li></ul><p>Short</p>"
+            f"</article><article><h2>More</h2><p>Three. {long}</p></article><div><p>Last. {long}</p></div>{menu}</body>")
+    expected = f"Title Lead. {long}One. {long}Two. {long}point Short More Three. {long}Last. {long}"
+    assert html_text.main_text(page) == expected.strip()
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rows = [f"http://news{i}.example.net/a/{i % 7}" for i in range(300)]
     rows += [f"http://x{i * 7919}-{i}-win.example.net/{i * 104729}?a={i}&b={i * 31}&c=1" for i in range(300)]
