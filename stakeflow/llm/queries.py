@@ -70,8 +70,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document among 8, and among 9."""
-    return sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS)
+    """The shard of every document among 8, and among 9; ``law`` says that its key alone decides it."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), SHARDS).withColumn("law", F.lit("key"))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stakeflow.llm import (hilbert_search, html_text, license_scan, line_dedup, mixing, packing, quality, sharding,
-                           simhash, url_filter)
+from stakeflow.llm import (hilbert_search, html_text, license_scan, line_dedup, mixing, packing, quality, queries,
+                           sharding, simhash, url_filter)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, fingerprint string"
 
@@ -134,6 +134,11 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
     assert all(sorted(own) == list(range(len(own))) for _, own in placed.groupby("shard")["slot"])
 
 
+def test_shards_name_the_law_they_follow(spark, scratch):
+    _docs(spark, ["a", "b", None]).write.parquet(f"{scratch}/documents.parquet")
+    assert [row.law for row in queries.document_shards(spark, scratch).collect()] == ["key"] * 3
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 16))
