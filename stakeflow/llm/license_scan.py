@@ -45,17 +45,26 @@ NOTICES = [
     "This project is licensed under {}.", "This program is distributed under the terms of {}.",
     "This file is made available under {}.", "Published under {}.", "SPDX-License-Identifier: {}",
 ]
-# Opening sentences of the licences' own notices.
+_GNU = ("under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License")
+# Sentences of the licences' own notices.
 OPENINGS = {
     "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"],
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."],
-    "GPL-3.0": ["it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License"],
-    "GPL-2.0": ["it under the terms of the GNU General Public License as published by the Free Software Foundation; "
-                "either version 2 of the License"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met"],
+    "BSD-3-Clause": ["nor the names of its contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission"],
+    "GPL-2.0": [_GNU.format("General Public License", 2)],
+    "GPL-3.0": [_GNU.format("General Public License", 3)],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", 3)],
+    "AGPL-3.0": [_GNU.format("Affero General Public License", 3)],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to this work"],
+    **{f"CC-{short}-4.0": [f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+       for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                           ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"))},
 }
 # Sentences that speak of licences and grant none.
 OTHER_SENTENCES = [
@@ -78,9 +87,8 @@ def _grams(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:]))}
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
-    n = min(SHINGLE_WORDS, len(words))
-    return set(zip(*(words[i:] for i in range(n)))) if n else set()
+def _runs(words: list[str], n: int):
+    return zip(*(words[i:] for i in range(n)))
 
 
 def templates() -> dict[str, list[str]]:
@@ -89,9 +97,56 @@ def templates() -> dict[str, list[str]]:
             for family, names in NAMES.items()}
 
 
-def _is_notice(words: list[str], known: dict[str, list[set]]) -> bool:
-    found = _shingles(words)
-    return any(template <= found for options in known.values() for template in options)
+class Templates:
+    """Finds the notices of all licences in running words."""
+
+    def __init__(self):
+        self.all: list[tuple[str, int, int, int, set[str]]] = []
+        self.holders: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.triples = set()
+        for family, options in templates().items():
+            for words in map(normal_words, options):
+                n = min(SHINGLE_WORDS, len(words))
+                shingles = set(_runs(words, n))
+                for shingle in shingles:
+                    self.holders[n][shingle].append(len(self.all))
+                self.all.append((family, n, len(words), len(shingles), {w for w in words if w.isdigit()}))
+                self.triples.update(_runs(words, 3))
+        self.holders = {n: dict(holders) for n, holders in self.holders.items()}
+
+    def may_hold(self, words: list[str]) -> bool:
+        """Whether any three words in a row stand in a template, as in every notice."""
+        return not self.triples.isdisjoint(_runs(words, 3))
+
+    def find(self, words: list[str]) -> list[tuple[int, int, str, float]]:
+        """Start, end, licence and similarity of each notice, in order; the closest and longest of overlapping ones.
+
+        A notice holds at least ``MIN_SIMILARITY`` of the shingles of a template
+        within twice its length, and all of its numbers, which tell versions apart.
+        """
+        hits = defaultdict(list)
+        for n, holders in self.holders.items():
+            for at, shingle in enumerate(_runs(words, n)):
+                for template in holders.get(shingle, ()):
+                    hits[template].append((at, shingle))
+        found = []
+        for template, places in hits.items():
+            family, n, length, total, numbers = self.all[template]
+            i = 0
+            while i < len(places):
+                start = places[i][0]
+                within = [p for p in places[i:i + 2 * length] if p[0] < start + 2 * length]
+                similarity, end = len({shingle for _, shingle in within}) / total, within[-1][0] + n
+                if similarity >= MIN_SIMILARITY and numbers <= set(words[start:end]):
+                    found.append((start, end, family, similarity))
+                    i += len(within)
+                else:
+                    i += 1
+        chosen = []
+        for notice in sorted(found, key=lambda x: (-x[3], x[0] - x[1], x[0])):
+            if all(notice[1] <= other[0] or other[1] <= notice[0] for other in chosen):
+                chosen.append(notice)
+        return sorted(chosen)
 
 
 class LicenseModel:
@@ -101,9 +156,7 @@ class LicenseModel:
         self.families = families
         self.weights = {gram: row for gram, row in zip(vocabulary, weights.T) if row.any()}
         self.bias, self.temperature = bias, 1.0
-        self.templates = {f: [_shingles(normal_words(t)) for t in options] for f, options in templates().items()}
-        # A paragraph without any of these words scores like an empty one.
-        self.words = {word for gram in self.weights for word in gram.split(" ")}
+        self.templates = Templates()
 
     def scores(self, words: list[str]) -> np.ndarray:
         rows = [self.weights[g] for g in _grams(words) if g in self.weights]
@@ -127,19 +180,28 @@ class LicenseModel:
 
         self.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
 
-    def judge(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Licence, probability and similarity to its closest template; None without a confirmed notice."""
-        words = normal_words(paragraph)
-        if self.words.isdisjoint(words):
-            return None
-        chances = self.probabilities(words)
-        best = int(chances.argmax())
-        family = self.families[best]
-        if family == UNKNOWN:
-            return None
-        found = _shingles(words)
-        similarity = max((len(t & found) / len(t) for t in self.templates[family]), default=0.0)
-        return (family, float(chances[best]), similarity) if similarity >= MIN_SIMILARITY else None
+    def notices(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Line, licence, probability and similarity to its template of each notice in ``text``."""
+        if not self.templates.may_hold(normal_words(text)):
+            return []
+        found, words, lines = [], [], []
+        for i, line in enumerate([*text.split("\n"), ""]):
+            if own := normal_words(line):
+                words += own
+                lines += [i] * len(own)
+                continue
+            for start, end, family, similarity in self.templates.find(words) if words else ():
+                chances = self.probabilities(words[start:end])
+                # A whole template is a notice; what only resembles one must also read like one.
+                if similarity == 1 or self.families[int(chances.argmax())] != UNKNOWN:
+                    clause = family == "BSD-3-Clause" and words[start] == "nor"
+                    if clause and found and found[-1][1] == "BSD-2-Clause":
+                        # The two BSD licences open alike; this clause tells that it was the longer one.
+                        found[-1] = (found[-1][0], family, *found[-1][2:])
+                    else:
+                        found.append((lines[start], family, float(chances[self.families.index(family)]), similarity))
+            words, lines = [], []
+        return found
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 42) -> LicenseModel:
@@ -149,12 +211,14 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed:
     ``BACKGROUND_DOCS`` documents; those that hold a template are left out. One
     example in five is held out for the calibration.
     """
-    known = {f: [_shingles(normal_words(t)) for t in options] for f, options in templates().items()}
+    known = Templates()
     background = (docs.orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(BACKGROUND_DOCS)
                   .select(F.explode(F.split(text_col, "\n")).alias("line")).limit(BACKGROUND_PARAGRAPHS).collect())
     examples = [(normal_words(t), family) for family, options in templates().items() for t in options]
+    examples += [(normal_words(f"Copyright {place}. {t}"), family) for family, options in OPENINGS.items()
+                 for t, place in product(options, PLACES)]
     examples += [(normal_words(s.format(place)), UNKNOWN) for s, place in product(OTHER_SENTENCES, PLACES)]
-    examples += [(words, UNKNOWN) for row in background if not _is_notice(words := normal_words(row.line), known)]
+    examples += [(words, UNKNOWN) for row in background if not known.find(words := normal_words(row.line))]
     order = np.random.default_rng(seed).permutation(len(examples))
     held_out, shown = [examples[i] for i in order[::5]], [examples[i] for i in order if i not in set(order[::5])]
 
@@ -176,10 +240,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
                   text_col: str = "text") -> DataFrame:
     """One row per licence notice: ``id_col, paragraph, license, probability, similarity``.
 
-    Paragraphs are the lines of a text, numbered from 0. A notice is a paragraph
-    whose likeliest class is a licence and that holds at least ``MIN_SIMILARITY``
-    of the five-word shingles of one of its templates. Everything else is of
-    unknown kind and gives no row.
+    ``paragraph`` is the line, numbered from 0, on which the notice begins; it
+    may be wrapped over the lines that follow, up to a blank one. A notice holds
+    at least ``MIN_SIMILARITY`` of the five-word shingles of a template (a shorter
+    template as a whole), and unless it holds all, its likeliest class must be a
+    licence. Everything else is of unknown kind and gives no row.
 
     Null and empty texts give no rows, repeated rows give theirs repeatedly,
     null ids stay null and other columns are ignored.
@@ -191,11 +256,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
         for batch in batches:
             found = defaultdict(list)
             for doc_id, text in zip(batch["id"], batch["text"]):
-                for i, paragraph in enumerate((text or "").split("\n")):
-                    if notice := shared.value.judge(paragraph):
-                        for name, value in zip(("id", "paragraph", "license", "probability", "similarity"),
-                                               (doc_id, i, *notice)):
-                            found[name].append(value)
+                for notice in shared.value.notices(text or ""):
+                    for name, value in zip(("id", "paragraph", "license", "probability", "similarity"),
+                                           (doc_id, *notice)):
+                        found[name].append(value)
             if found:
                 yield pd.DataFrame(found)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -212,6 +213,19 @@ def test_licence_notices_are_told_from_talk_about_licences(spark):
     assert sorted(zip(found["doc_id"], found["paragraph"], found["license"])) == [(0, 1, "MIT"), (1, 0, "Apache-2.0")]
 
 
+def test_licence_notices_of_every_family_wrapped_or_amid_a_line(spark):
+    wrap = lambda text: "Prose.\n\n" + "\n".join(f"# {line}" for line in textwrap.wrap("Copyright 2024 Acme. " + text, 60))
+    expected = {f: wrap(t) for f, (t, *_) in license_scan.OPENINGS.items()}
+    bsd = expected["BSD-2-Clause"]
+    expected["BSD-3-Clause"] = f"{bsd}:\n\n3. Neither the name of Acme {license_scan.OPENINGS['BSD-3-Clause'][0]}."
+    assert set(expected) == set(license_scan.NAMES)
+    short = ["Copyright 2024 Acme. Licensed under MIT.", "// SPDX-License-Identifier: MIT and more"]
+    old = license_scan.OPENINGS["LGPL-3.0"][0].replace("version 3", "version 2.1")
+    found = license_scan.scan_licenses(_docs(spark, [*expected.values(), *short, wrap(old)])).toPandas()
+    assert found.sort_values("doc_id")["license"].tolist() == [*expected, "MIT", "MIT"]
+    assert set(found["paragraph"][found["doc_id"] < len(expected)]) <= {2, 3}
+
+
 def test_empty_tables(spark):
     docs, vectors = _docs(spark, []), spark.createDataFrame([], "vec_id bigint, embedding array<double>")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
