@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.llm import (hilbert_search, html_text, license_scan, line_dedup, mixing, packing, quality, sharding,
-                           simhash, url_filter)
+                           simhash, url_filter, vector_codes)
+from stakeflow.operators.relational import broadcast_if_small
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
@@ -78,3 +80,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, by cosine."""
     vectors = _table(spark, data_dir, "embeddings")
     return hilbert_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every vector, its error and that of all vectors with its label, and the codebooks' digest."""
+    codes, books = vector_codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
+    # Written once, so the sums and the rows they are joined with come from one encoding.
+    codes = codes.checkpoint()
+    labels = broadcast_if_small(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
