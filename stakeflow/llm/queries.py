@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.llm import (hilbert_search, html_text, license_scan, line_dedup, mixing, packing, quality, sharding,
-                           simhash, url_filter, vector_codes)
+from stakeflow.llm import (hilbert_search, html_text, license_scan, line_dedup, minhash, mixing, packing, quality,
+                           sharding, simhash, url_filter, vector_codes)
 from stakeflow.operators.relational import broadcast_if_small
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,6 +82,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hilbert_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return minhash.similar_documents(_table(spark, data_dir, "documents"))
+
+
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-byte code for every vector, its error and that of all vectors with its label, and the codebooks' digest."""
     codes, books = vector_codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
