@@ -63,6 +63,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least ^ _COORDINATES[::-1]) * _COORDINATES
 
 
+def _marks(keys: np.ndarray) -> bytes:
+    """Two bytes of each coordinate: enough to count agreements, hardly ever one too many."""
+    return np.asarray(keys).astype("<u2").tobytes()
+
+
 class Signatures:
     """Tells which rows agree in enough coordinates."""
 
@@ -231,43 +236,61 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     """
     spark = docs.sparkSession
     shared_dir(spark)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
+    kind = texts.schema["id"].dataType.simpleString()
 
-    def read(batches):
-        part, first = TaskContext.get().partitionId() << 33, 0
+    def sign(batches):
+        first = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.iloc[at:at + _ROWS_AT_ONCE]
-                sets = [shingle_set(text, shingle_words) for text in rows["text"]]
-                keys = [signature(s) if len(s) else s for s in sets]
-                yield pd.DataFrame({
-                    "id": rows["id"], "row": np.arange(part + first, part + first + len(rows)),
-                    "n_shingles": [len(s) for s in sets], "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                    "keys": [k.view(np.int64) for k in keys], "marks": [k.astype("<u2").tobytes() for k in keys],
-                    "shingles": [s.astype("<u8").tobytes() for s in sets]})
-                first += len(rows)
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    path = new_output_dir(spark, "shingle-sets")
-    rows.mapInPandas(read, f"id {kind}, row bigint, n_shingles bigint, digest binary, keys array<bigint>, marks binary, "
-                           "shingles binary").write.parquet(path)
+            sets = [shingle_set(text, shingle_words) for text in batch["text"]]
+            keys = [signature(s) if len(s) else s for s in sets]
+            yield pd.DataFrame({
+                "id": batch["id"], "key": batch["key"], "row": np.arange(first, first + len(batch)),
+                "n_shingles": [len(s) for s in sets], "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                "keys": [k.view(np.int64) for k in keys]})
+            first += len(batch)
+
+    path = new_output_dir(spark, "signatures")
+    texts.mapInPandas(sign, f"id {kind}, key bigint, row bigint, n_shingles bigint, digest binary, keys array<bigint>"
+                      ).write.parquet(path)
     stored = spark.read.parquet(path)
 
+    # Documents with equal sets are one node; its text is that of the row with the smallest id.
+    name = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
     distinct = (stored.where(F.col("n_shingles") > 0).groupBy("digest")
-                .agg(F.min("row").alias("node"), F.min("id").alias("first"), F.first("keys").alias("keys"),
+                .agg(F.min("row").alias("node"), F.min(name).alias("name"), F.first("keys").alias("keys"),
                      F.first("n_shingles").alias("weight"))).checkpoint()
-    marks = stored.select(F.col("row").alias("node"), "marks")
+
+    def mark(batches):
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "marks": [_marks(k) for k in batch["keys"]]})
+
     # Signatures have one length, so lists are split by their number of rows alone.
     lists = rare_postings(distinct.select("node", "keys")).withColumn("weight", F.lit(0).cast("long"))
-    loose = join_within_groups(lists, marks, Signatures)
-    candidates = loose.select(F.col("root").alias("group"), "node").join(distinct.select("node", "weight"), "node")
-    sets = stored.select(F.col("row").alias("node"), "marks", "shingles")
-    linked = join_within_groups(candidates, sets, lambda cell: ShingleSets(cell, min_percent)).checkpoint()
+    loose = join_within_groups(lists, distinct.select("node", "keys").mapInPandas(mark, "node bigint, marks binary"),
+                               Signatures)
+    candidates = (loose.select(F.col("root").alias("group"), "node")
+                  .join(distinct.select("node", "weight", "name"), "node")).checkpoint()
+
+    def reread(batches):
+        for batch in batches:
+            for at in range(0, len(batch), _ROWS_AT_ONCE):
+                sets = [shingle_set(text, shingle_words) for text in batch["text"].iloc[at:at + _ROWS_AT_ONCE]]
+                yield pd.DataFrame({"node": batch["node"].iloc[at:at + _ROWS_AT_ONCE].to_numpy(),
+                                    "marks": [_marks(signature(s)) for s in sets], "shingles": [s.tobytes() for s in sets]})
+
+    # Only documents that may have a partner are read again, each once.
+    wanted = candidates.select("node", F.col("name.id").alias("of"), F.col("name.key").alias("key"))
+    path = new_output_dir(spark, "shingle-sets")
+    (texts.alias("t").join(wanted.alias("w"), (F.col("t.key") == F.col("w.key")) & F.col("id").eqNullSafe(F.col("of"))).select("node", "text")
+     .mapInPandas(reread, "node bigint, marks binary, shingles binary").write.parquet(path))
+    linked = join_within_groups(candidates.select("group", "node", "weight"), spark.read.parquet(path),
+                                lambda cell: ShingleSets(cell, min_percent)).checkpoint()
 
-    named = (linked.join(distinct.select("node", "first"), "node")
+    named = (linked.join(distinct.select("node", F.col("name.id").alias("first")), "node")
              .groupBy("root").agg(F.min("first").alias("component")))
     groups = (distinct.join(linked.join(named, "root").select("node", "component"), "node", "left")
-              .select("digest", F.coalesce("component", "first").alias("component"))).checkpoint()
+              .select("digest", F.coalesce("component", "name.id").alias("component"))).checkpoint()
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return (stored.select("id", "n_shingles", "digest").join(groups, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
