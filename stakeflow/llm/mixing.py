@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeflow.llm.text import word_count
+from stakeflow.operators.relational import broadcast_if_small
 from stakeflow.session import shared_dir
 
 WEIGHTS = (3, 1, 2)
@@ -68,11 +69,14 @@ def repetitions(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     parts = (sizes.groupBy("source", _size_class(F.col("size")).alias("size_class"),
                            _part(F.col("doc_id"), seed).alias("part"))
              .agg(F.sum("size").alias("words")))
+    # The levels need one total per source; the parts join them afterwards.
+    totals = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
+    levels = water_fill(repeating_weights(totals, weights), share, max_epochs).alias("f")
     # At most PARTS entries for each of the up to 64 size classes of a source.
-    sources = parts.groupBy("source").agg(
-        F.sum("words").alias("source_size"),
-        F.sort_array(F.collect_list(F.struct("size_class", "part", "words")), asc=False).alias("parts"))
-    filled = water_fill(repeating_weights(sources, weights), share, max_epochs)
+    entries = (parts.groupBy("source")
+               .agg(F.sort_array(F.collect_list(F.struct("size_class", "part", "words")), asc=False).alias("parts")).alias("e"))
+    filled = (entries.join(levels, F.col("e.source").eqNullSafe(F.col("f.source")))
+              .select("e.source", "parts", "source_size", "target"))
 
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     filled = filled.withColumn("whole", F.floor(epochs)).withColumn("fraction", epochs - F.floor(epochs))
@@ -96,7 +100,7 @@ def repetitions(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
 def _with_repetitions(rows: DataFrame, repeats: DataFrame, size: Column, seed: int) -> DataFrame:
     # As columns, the keys are computed once per row and not for every comparison of the sort.
     keyed = rows.withColumn("_size_class", _size_class(size)).withColumn("_part", _part(F.col("doc_id"), seed))
-    r, t = keyed.alias("r"), repeats.alias("t")
+    r, t = keyed.alias("r"), broadcast_if_small(repeats).alias("t")
     return r.join(t, F.col("r.source").eqNullSafe(F.col("t.source"))
                   & (F.col("r._size_class") == F.col("t.size_class")) & (F.col("r._part") == F.col("t.part")))
 
@@ -116,9 +120,22 @@ def mix_sizes(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """``docs`` in the proportions of the mix: each row as often as it is taken, or not at all."""
-    shared_dir(docs.sparkSession)
+    """``docs`` in the proportions of the mix: each row as often as it is taken, or not at all, in random order.
+
+    Every copy has a seeded hash of its own as its place in the order, so the
+    repeats of a document lie far apart, sources alternate, and reruns give the
+    same order on any number of partitions. Hashes are spread evenly, which tells
+    each copy's partition without sampling. Nulls and repeated rows are treated as
+    in ``mix_sizes``; all columns are kept.
+    """
+    spark = docs.sparkSession
+    shared_dir(spark)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     joined = _with_repetitions(docs, repetitions(sizes, seed=seed), word_count(F.col("text")), seed)
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("t.repeats")))
-    return joined.select(*[F.col(f"r.`{c}`") for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    copies = joined.select(*[F.col(f"r.`{c}`") for c in docs.columns],
+                           F.posexplode(F.array_repeat(F.lit(1), F.col("t.repeats"))).alias("_copy", "_one"))
+    # 31 bits choose the partition, in order; the rest of the hash orders the copies within it.
+    hashed = copies.withColumn("_place", F.xxhash64("doc_id", "_copy", F.lit(seed)).bitwiseAND(F.lit(2**62 - 1)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at = F.floor(F.shiftright("_place", 31) * partitions / 2**31).cast("int")
+    return hashed.repartitionById(partitions, at).sortWithinPartitions("_place", "text").select(docs.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
@@ -17,6 +19,9 @@ ID_BYTES = 4
 # Byte-level tokenizers cut a text here first; merges never cross the cuts.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The fast tokenizer's pattern tries every way to cut white space and runs out of stack on very long runs.
+_LONG_BLANK = re.compile(r"\s{10000}")
+
 
 def _byte_of_letter() -> dict[str, int]:
     """Byte-level vocabularies write a printable byte as itself and the others as letters from U+0100 on."""
@@ -29,8 +34,9 @@ class Encoder:
     """A byte-level BPE tokenizer, given as the content of its ``tokenizers`` file.
 
     Texts are encoded by ``tiktoken``, which gives the same ids several times
-    faster; a text that spells out a special token goes to ``tokenizers``. Ids
-    must ascend in the order of the merges, as they do in such vocabularies.
+    faster. A text that spells out a special token, or that ``tiktoken`` cannot
+    take, goes to ``tokenizers``. Ids must ascend in the order of the merges, as
+    they do in such vocabularies.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,12 +52,22 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit little-endian numbers."""
-        if any(s in text for s in self.special):
+        ids = None
+        if not any(s in text for s in self.special) and not _LONG_BLANK.search(text):
+            ids = self._fast_ids(text)
+        if ids is None:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.fast.encode_ordinary(text)
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _fast_ids(self, text: str) -> list[int] | None:
+        try:
+            return self.fast.encode_ordinary(text)
+        except BaseException as error:
+            # A crash inside of the library is no ordinary exception, but leaves it usable.
+            if type(error).__name__ != "PanicException":
+                raise
+            return None
+
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
