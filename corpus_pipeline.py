@@ -2,6 +2,12 @@
 
 Every stage takes the documents its predecessor kept, stored as Parquet in the
 shared folder, so a lost executor or a stopped run repeats one stage at most.
+
+Null, empty and blank texts are rejected by the first stage. Of repeated rows,
+and of documents with equal or nearly equal texts, the one with the smallest id
+goes on; a null id counts as the largest. A null source is a source of its own.
+Further columns, whatever their names, stay as they are up to the packing, which
+returns the pieces of the sequences. Without documents there are no pieces.
 """
 
 from __future__ import annotations
@@ -21,8 +27,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops lines that many documents share from all but one of them, and updates the length."""
-    cleaned = line_dedup.drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    # The counts of the operator must not replace columns of the documents.
+    aside = {name: f"_own_{name}" for name in ("n_lines", "n_dropped")}
+    cleaned = line_dedup.drop_shared_lines(docs.withColumnsRenamed(aside)).drop(*aside)
+    return (cleaned.withColumnsRenamed({new: name for name, new in aside.items()})
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources get their shares."""
+    """Repeats or leaves out documents so that the sources get their shares, and shuffles them."""
     return mixing.mix(docs)
 
 
