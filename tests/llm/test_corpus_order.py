@@ -67,11 +67,12 @@ def test_pipeline_on_odd_rows(spark, scratch):
         kept = stage(spark, kept, scratch)
         assert kept.dtypes == docs.dtypes
     rows = kept.collect()
-    # Rejected and repeated rows are gone, clean ones are whole; the extra columns are as they were.
-    assert sorted(r.doc_id for r in rows) == list(range(80))
-    assert all((r.text, r.n_lines, r.n_dropped, r.seen) == (prose[r.doc_id], "x", 7, 0.5) for r in rows)
+    # Rejected and repeated rows are gone, clean ones are whole; the extra columns are as they were. Of three equal
+    # texts the last one keeps its lines, and one of the emptied ones stands for them.
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(prose)) | {0: "", 85: prose[0]} and len(rows) == 81
+    assert all((r.n_lines, r.n_dropped, r.seen) == ("x", 7, 0.5) for r in rows)
     pieces = _run(spark, scratch, docs).toPandas()
-    assert set(pieces["doc_id"]) <= set(range(80))
+    assert set(pieces["doc_id"]) <= {*range(80), 85}
     assert pieces.groupby("sequence_id")["length"].sum().iloc[:-1].eq(packing.SEQUENCE_TOKENS).all()
 
 
