@@ -25,7 +25,7 @@ DROPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "
                  "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "sidebar", "widget",
                  "footer", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter",
                  "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "comment",
-                 "comments", "disqus", "replies", "respond"}
+                 "comments", "discussion", "disqus", "replies", "respond"}
 # Headers introduce the whole site outside of an article, and the article inside.
 HEADER_NAMES = {"header", "masthead"}
 ARTICLE_NAMES = {"article", "post", "entry", "story"}
@@ -35,6 +35,9 @@ ARTICLE = {"article", "main"}
 WRAPPER_SHARE, NAMED_WRAPPER_SHARE = 0.5, 0.9
 CONTAINERS = ARTICLE | {"html", "body", "section", "div", "table", "tbody", "tr", "td", "center"}
 SECTIONS = ARTICLE | {"", "html", "body", "section", "div", "center", "form"}
+LIST_ITEMS = {"li", "dt", "dd"}
+# Characters of an average link from which a list of links names titles or sources and is no menu.
+LONG_LINK = 30
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The score of a plain paragraph: 100 characters with two marks of punctuation. It is content on any page.
 PARAGRAPH_SCORE = 300
@@ -48,7 +51,8 @@ _NAME = re.compile(r"[a-z]+")
 @dataclass
 class _Element:
     tag: str
-    path: str
+    # The number of the tag path from the root.
+    path: int
     parent: int
     dropped: bool
     in_article: bool
@@ -71,7 +75,9 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements = [_Element("", "", -1, False, False)]
+        self.elements = [_Element("", 0, -1, False, False)]
+        # Every path is the one above it and a tag, so deep pages need no more memory than flat ones.
+        self.paths: dict[tuple[int, str], int] = {}
         self.open = [0]
         self.blocks: list[_Block] = []
         self.same_block = False
@@ -86,7 +92,7 @@ class _Page(HTMLParser):
             self.same_block = False
             self._close_implied({"p"} if tag not in CLOSES else CLOSES[tag] | {"p"})
         parent = self.elements[self.open[-1]]
-        path = parent.path if tag in INLINE else f"{parent.path}/{tag}"
+        path = parent.path if tag in INLINE else self.paths.setdefault((parent.path, tag), len(self.paths) + 1)
         in_article = parent.in_article or tag in ARTICLE
         attrs = dict(attrs)
         dropped = (parent.dropped or tag in DROPPED or "hidden" in attrs
@@ -160,7 +166,7 @@ class _Page(HTMLParser):
         self.blocks = [b for b in self.blocks if not self.elements[b.element].dropped]
 
 
-def _content_paths(page: _Page) -> set[str]:
+def _content_paths(page: _Page) -> set[int]:
     """Tag paths that carry much text outside of links, and much punctuation, per node."""
     nodes, chars, marks = defaultdict(int), defaultdict(int), defaultdict(int)
     paths = [page.elements[b.element].path for b in page.blocks]
@@ -173,29 +179,49 @@ def _content_paths(page: _Page) -> set[str]:
     return {p for p, score in scores.items() if score >= threshold}
 
 
+def _linked_lists(page: _Page, kept: list[bool]) -> set[int]:
+    """Blocks of links in lists that belong to the text: a sentence with a colon leads to them, or they are long.
+
+    Menus consist of short links and follow anything.
+    """
+    found, i, blocks = set(), 0, page.blocks
+    items = [page.elements[b.element] for b in blocks]
+    while i < len(blocks):
+        last = i
+        while (last < len(blocks) and not kept[last] and items[last].tag in LIST_ITEMS
+               and items[last].parent == items[i].parent):
+            last += 1
+        own = range(i, last)
+        if i and own and (kept[i - 1] and blocks[i - 1].text.endswith((":", "："))
+                          or sum(len(blocks[j].text) for j in own) >= LONG_LINK * len(own)):
+            found.update(own)
+        i = max(last, i + 1)
+    return found
+
+
 def _content_blocks(page: _Page) -> list[_Block]:
     """All blocks on content paths, and the short ones that belong to them, in page order."""
-    def section(at: int) -> int:
-        while page.elements[at].tag not in SECTIONS:
-            at = page.elements[at].parent
-        return at
-
+    # Elements are numbered in page order, so parents come before their children.
+    section = []
+    for at, element in enumerate(page.elements):
+        section.append(at if element.tag in SECTIONS else section[element.parent])
     paths = _content_paths(page)
     kept = [page.elements[b.element].path in paths for b in page.blocks]
     first, last = kept.index(True), len(kept) - 1 - kept[::-1].index(True)
-    sections = {section(b.element) for b, keep in zip(page.blocks, kept) if keep}
+    sections = {section[b.element] for b, keep in zip(page.blocks, kept) if keep}
+    listed = _linked_lists(page, kept)
     introduces = False
     for i in range(len(kept) - 1, -1, -1):
         block, tag = page.blocks[i], page.elements[page.blocks[i].element].tag
         if kept[i]:
             introduces = True
         elif 2 * block.plain < len(block.text):
-            introduces = False
+            introduces = kept[i] = i in listed and section[block.element] in sections
         elif tag in HEADINGS:
             kept[i] = introduces
         elif tag not in SECTIONS:
             # A paragraph in a box of its own can be an advert; list items, table cells and code are none.
-            kept[i] = section(block.element) in sections or tag != "p" and first < i < last
+            kept[i] = section[block.element] in sections or tag != "p" and first < i < last
     return [b for b, keep in zip(page.blocks, kept) if keep]
 
 
@@ -211,7 +237,8 @@ def main_text(html: str | None) -> str:
     path and fused; every block on a path above a threshold is content, wherever
     on the page it stands. Shorter blocks join if they are no links and share a
     section with content, or are headings above it, or list items, table cells
-    or the like amid it.
+    or the like amid it. Lists of links join if they share a section with content
+    and a sentence leads to them or they are long; others are menus.
     """
     page = _Page()
     page.feed(html or "")

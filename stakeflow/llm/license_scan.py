@@ -1,4 +1,4 @@
-"""Licence notices in documents: a trained paragraph classifier, confirmed by templates."""
+"""Licence notices in documents: a trained classifier names the licence, and templates confirm it."""
 
 from __future__ import annotations
 
@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Documents whose paragraphs show the classifier what is no notice: those with the smallest hashes of their ids.
+# Words before and after a licence's name that show the classifier whether it is granted.
+WORDS_BEFORE, WORDS_AFTER = 12, 4
+# About so many documents, chosen by the hashes of their ids, give the classifier its ordinary words, and so many lines.
 BACKGROUND_DOCS = 400
-BACKGROUND_PARAGRAPHS = 4000
+BACKGROUND_LINES = 2000
 MAX_FEATURES = 20_000
+# Contexts whose class is remembered, as notices repeat.
+CONTEXTS = 1 << 14
 
 # Names under which the licences are cited.
 NAMES = {
@@ -28,10 +32,10 @@ NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "Apache License 2.0", "the Apache License 2.0", "Apache-2.0"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "BSD-3-Clause"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "BSD-2-Clause"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "GPL-2.0"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "GPL-3.0"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU LGPL v3", "LGPL-3.0"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3", "AGPL-3.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "GPL-3.0", "GPLv3"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU LGPL v3", "LGPL-3.0", "LGPLv3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3", "AGPL-3.0", "AGPLv3"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0", "MPL-2.0"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the Creative Commons Zero license"],
     "CC-BY-4.0": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License"],
@@ -39,11 +43,25 @@ NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "the Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
-# Phrases that cite them.
-NOTICES = [
-    "Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This software is licensed under {}.",
+# Wording that grants a licence. It only teaches the classifier; other wording counts if it reads alike.
+GRANTS = [
+    "Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This software is released under {}.",
     "This project is licensed under {}.", "This program is distributed under the terms of {}.",
-    "This file is made available under {}.", "Published under {}.", "SPDX-License-Identifier: {}",
+    "This file is made available under {}.", "Published under {}.", "SPDX-License-Identifier: {}", "License: {}",
+    "The source code is covered by {}.", "You may copy and modify this text under {}.", "Available under {}.",
+    "All files are subject to the terms of {}.", "You can redistribute it under {}.", "Provided under {}.",
+    "See LICENSE, which is {}.", "Its authors have licensed it under {}.", "Shared under the conditions of {}.",
+]
+# Wording that names a licence and grants none.
+MENTIONS = [
+    *[f"{what} {no} {done} under {{}}." for what, no, done in product(
+        ("This software is", "The text was"), ("not", "never", "no longer"), ("licensed", "released", "distributed"))],
+    "This file may not be distributed under {}.", "The terms are not compatible with {}.", "We chose another licence than {}.",
+    "Unlike code under {}, this one is secret.", "They refused to publish it under {}.", "It is proprietary and not under {}.",
+    "The history of {} is long.", "An article compared {} with other texts.", "The lawyer explained {} to the students.",
+    "Researchers at {} found a new method.", "Questions about {} came up.", "{} was discussed at the meeting.",
+    "Nobody had read {} to the end.", "She studied at {} for four years.", "The board voted on {} without a result.",
+    "Neither this nor that is offered under {}.", "The text does not grant the rights of {}.",
 ]
 _GNU = ("under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License")
 # Sentences of the licences' own notices.
@@ -66,14 +84,6 @@ OPENINGS = {
        for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
                            ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"))},
 }
-# Sentences that speak of licences and grant none.
-OTHER_SENTENCES = [
-    "The driver's licence was renewed in {} by the agency.", "No licence is needed to fish in {}.",
-    "The ministry granted a broadcasting licence to {}.", "Permission to land at {} was refused.",
-    "The terms of the agreement with {} were not published.", "The public library of {} is open to everyone.",
-    "Version 3 of the software was released under pressure from {}.", "A copy of the letter to {} is attached.",
-]
-PLACES = ["Ghent", "the county", "Lima", "the new company", "Oslo", "the harbour", "Kyoto", "the board"]
 
 _WORD = re.compile(r"\w+")
 
@@ -91,62 +101,72 @@ def _runs(words: list[str], n: int):
     return zip(*(words[i:] for i in range(n)))
 
 
-def templates() -> dict[str, list[str]]:
-    """The notices of each licence: every phrase with every name, and the opening sentences."""
-    return {family: [notice.format(name) for notice, name in product(NOTICES, names)] + OPENINGS.get(family, [])
-            for family, names in NAMES.items()}
-
-
 class Templates:
-    """Finds the notices of all licences in running words."""
+    """Finds the names of all licences, and the sentences of their own notices, in running words."""
 
     def __init__(self):
-        self.all: list[tuple[str, int, int, int, set[str]]] = []
-        self.holders: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
-        self.triples = set()
-        for family, options in templates().items():
+        self.names: dict[str, list[tuple[tuple[str, ...], str]]] = defaultdict(list)
+        for family, options in NAMES.items():
+            for words in {tuple(normal_words(name.removeprefix("the "))) for name in options}:
+                self.names[words[0]].append((words, family))
+        for options in self.names.values():
+            options.sort(key=lambda option: -len(option[0]))
+        self.openings: list[tuple[str, int, int, set[str]]] = []
+        self.holders: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for family, options in OPENINGS.items():
             for words in map(normal_words, options):
-                n = min(SHINGLE_WORDS, len(words))
-                shingles = set(_runs(words, n))
+                shingles = set(_runs(words, SHINGLE_WORDS))
                 for shingle in shingles:
-                    self.holders[n][shingle].append(len(self.all))
-                self.all.append((family, n, len(words), len(shingles), {w for w in words if w.isdigit()}))
-                self.triples.update(_runs(words, 3))
-        self.holders = {n: dict(holders) for n, holders in self.holders.items()}
+                    self.holders[shingle].append(len(self.openings))
+                self.openings.append((family, len(words), len(shingles), {w for w in words if w.isdigit()}))
 
     def may_hold(self, words: list[str]) -> bool:
-        """Whether any three words in a row stand in a template, as in every notice."""
-        return not self.triples.isdisjoint(_runs(words, 3))
-
-    def find(self, words: list[str]) -> list[tuple[int, int, str, float]]:
-        """Start, end, licence and similarity of each notice, in order; the closest and longest of overlapping ones.
-
-        A notice holds at least ``MIN_SIMILARITY`` of the shingles of a template
-        within twice its length, and all of its numbers, which tell versions apart.
-        """
+        return not self.names.keys().isdisjoint(words) or not self.holders.keys().isdisjoint(_runs(words, SHINGLE_WORDS))
+
+    def _named(self, words: list[str]):
+        end = 0
+        for at, word in enumerate(words):
+            if at >= end and word in self.names:
+                for name, family in self.names[word]:
+                    if tuple(words[at:at + len(name)]) == name:
+                        end = at + len(name)
+                        yield at, end, family, 1.0
+                        break
+
+    def _opened(self, words: list[str]):
+        """Runs that hold ``MIN_SIMILARITY`` of the shingles of a sentence, and all of its numbers, which tell versions apart."""
         hits = defaultdict(list)
-        for n, holders in self.holders.items():
-            for at, shingle in enumerate(_runs(words, n)):
-                for template in holders.get(shingle, ()):
-                    hits[template].append((at, shingle))
-        found = []
-        for template, places in hits.items():
-            family, n, length, total, numbers = self.all[template]
+        for at, shingle in enumerate(_runs(words, SHINGLE_WORDS)):
+            for opening in self.holders.get(shingle, ()):
+                hits[opening].append((at, shingle))
+        for opening, places in hits.items():
+            family, length, total, numbers = self.openings[opening]
             i = 0
             while i < len(places):
-                start = places[i][0]
-                within = [p for p in places[i:i + 2 * length] if p[0] < start + 2 * length]
-                similarity, end = len({shingle for _, shingle in within}) / total, within[-1][0] + n
-                if similarity >= MIN_SIMILARITY and numbers <= set(words[start:end]):
-                    found.append((start, end, family, similarity))
-                    i += len(within)
+                start, seen, after = places[i][0], set(), i
+                # A second copy of the sentence adds no shingle, so the run ends where the first copy does.
+                for j in range(i, len(places)):
+                    if places[j][0] >= start + 2 * length or len(seen) == total:
+                        break
+                    if places[j][1] not in seen:
+                        seen.add(places[j][1])
+                        after = j
+                end = places[after][0] + SHINGLE_WORDS
+                if len(seen) >= MIN_SIMILARITY * total and numbers <= set(words[start:end]):
+                    yield start, end, family, len(seen) / total
+                    i = after + 1
                 else:
                     i += 1
+
+    def find(self, words: list[str]) -> list[tuple[int, int, str, float]]:
+        """Start, end, licence and similarity of each candidate, in order; the longer one of two that overlap."""
         chosen = []
-        for notice in sorted(found, key=lambda x: (-x[3], x[0] - x[1], x[0])):
-            if all(notice[1] <= other[0] or other[1] <= notice[0] for other in chosen):
-                chosen.append(notice)
-        return sorted(chosen)
+        for found in sorted([*self._named(words), *self._opened(words)], key=lambda x: (x[0], -x[1])):
+            if not chosen or found[0] >= chosen[-1][1]:
+                chosen.append(found)
+            elif found[1] - found[0] > chosen[-1][1] - chosen[-1][0]:
+                chosen[-1] = found
+        return chosen
 
 
 class LicenseModel:
@@ -157,15 +177,22 @@ class LicenseModel:
         self.weights = {gram: row for gram, row in zip(vocabulary, weights.T) if row.any()}
         self.bias, self.temperature = bias, 1.0
         self.templates = Templates()
+        self.known: dict[tuple[str, ...], np.ndarray] = {}
 
     def scores(self, words: list[str]) -> np.ndarray:
         rows = [self.weights[g] for g in _grams(words) if g in self.weights]
         return self.bias + np.sum(rows, axis=0) if rows else self.bias
 
     def probabilities(self, words: list[str]) -> np.ndarray:
-        scaled = self.scores(words) / self.temperature
-        scaled = np.exp(scaled - scaled.max())
-        return scaled / scaled.sum()
+        """How likely each family, or none, is for a candidate with the words around it."""
+        key = tuple(words)
+        if key not in self.known:
+            if len(self.known) >= CONTEXTS:
+                self.known = {}
+            scaled = self.scores(words) / self.temperature
+            scaled = np.exp(scaled - scaled.max())
+            self.known[key] = scaled / scaled.sum()
+        return self.known[key]
 
     def calibrate(self, held_out: list[tuple[list[str], str]]) -> None:
         """Sets the temperature under which held-out labels are likeliest, so probabilities mean what they say."""
@@ -180,6 +207,17 @@ class LicenseModel:
 
         self.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
 
+    def _paragraph(self, words: list[str]):
+        """Start, licence, probability and similarity of each notice in the words of one paragraph."""
+        candidates = self.templates.find(words)
+        for i, (start, end, family, similarity) in enumerate(candidates):
+            # The words of other candidates would speak for their licences.
+            before = candidates[i - 1][1] if i else 0
+            after = candidates[i + 1][0] if i + 1 < len(candidates) else len(words)
+            chances = self.probabilities(words[max(before, start - WORDS_BEFORE):min(after, end + WORDS_AFTER)])
+            if self.families[int(chances.argmax())] == family:
+                yield start, family, float(chances.max()), similarity
+
     def notices(self, text: str) -> list[tuple[int, str, float, float]]:
         """Line, licence, probability and similarity to its template of each notice in ``text``."""
         if not self.templates.may_hold(normal_words(text)):
@@ -190,37 +228,48 @@ class LicenseModel:
                 words += own
                 lines += [i] * len(own)
                 continue
-            for start, end, family, similarity in self.templates.find(words) if words else ():
-                chances = self.probabilities(words[start:end])
-                # A whole template is a notice; what only resembles one must also read like one.
-                if similarity == 1 or self.families[int(chances.argmax())] != UNKNOWN:
-                    clause = family == "BSD-3-Clause" and words[start] == "nor"
-                    if clause and found and found[-1][1] == "BSD-2-Clause":
-                        # The two BSD licences open alike; this clause tells that it was the longer one.
-                        found[-1] = (found[-1][0], family, *found[-1][2:])
-                    else:
-                        found.append((lines[start], family, float(chances[self.families.index(family)]), similarity))
+            for start, family, chance, similarity in self._paragraph(words) if words else ():
+                if family == "BSD-3-Clause" and words[start] == "nor" and found and found[-1][1] == "BSD-2-Clause":
+                    # The two BSD licences open alike; this clause tells that it was the longer one.
+                    found[-1] = (found[-1][0], family, *found[-1][2:])
+                else:
+                    found.append((lines[start], family, chance, similarity))
             words, lines = [], []
         return found
 
 
+def _examples(background: list[list[str]], seed: int) -> list[tuple[int, list[str], str]]:
+    """Number of the wording, words and family of every example: candidates amid ordinary words, as they are met."""
+    random = np.random.default_rng(seed)
+    names = [(family, name) for family, options in NAMES.items() for name in options]
+    wordings = [(w.format(name), family) for w in GRANTS for family, name in names]
+    wordings += [(w.format(name), UNKNOWN) for w in MENTIONS for _, name in names]
+    numbers = [n for n, _ in product(range(len(GRANTS) + len(MENTIONS)), names)]
+    wordings += [(t, family) for family, options in OPENINGS.items() for t in options for _ in range(12)]
+    numbers += [-1] * (len(wordings) - len(numbers))
+    around = lambda most: (background[random.integers(len(background))][:random.integers(most + 1)] if background else [])
+    examples = [(n, [*around(6), *normal_words(text), *around(WORDS_AFTER)], family)
+                for n, (text, family) in zip(numbers, wordings)]
+    return examples + [(-1, words, UNKNOWN) for words in background]
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 42) -> LicenseModel:
-    """Learns notices from the templates, and all else from paragraphs of ``docs`` and sentences about licences.
+    """Learns to tell grants from mentions, and the families from each other, amid ordinary words of ``docs``.
 
-    The corpus gives at most ``BACKGROUND_PARAGRAPHS`` paragraphs of
-    ``BACKGROUND_DOCS`` documents; those that hold a template are left out. One
-    example in five is held out for the calibration.
+    About ``BACKGROUND_DOCS`` documents, whose ids have the smallest hashes, give
+    at most ``BACKGROUND_LINES`` lines without a candidate. Every fifth wording is
+    held out for the calibration, so it is measured on wording never seen.
     """
     known = Templates()
-    background = (docs.orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(BACKGROUND_DOCS)
-                  .select(F.explode(F.split(text_col, "\n")).alias("line")).limit(BACKGROUND_PARAGRAPHS).collect())
-    examples = [(normal_words(t), family) for family, options in templates().items() for t in options]
-    examples += [(normal_words(f"Copyright {place}. {t}"), family) for family, options in OPENINGS.items()
-                 for t, place in product(options, PLACES)]
-    examples += [(normal_words(s.format(place)), UNKNOWN) for s, place in product(OTHER_SENTENCES, PLACES)]
-    examples += [(words, UNKNOWN) for row in background if not known.find(words := normal_words(row.line))]
-    order = np.random.default_rng(seed).permutation(len(examples))
-    held_out, shown = [examples[i] for i in order[::5]], [examples[i] for i in order if i not in set(order[::5])]
+    share = min(1.0, BACKGROUND_DOCS / max(1, docs.count()))
+    chosen = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    lines = (docs.where(chosen).select(F.explode(F.split(text_col, "\n")).alias("line"))
+             .select(F.substring("line", 1, 400).alias("line")).limit(BACKGROUND_LINES).collect())
+    background = [words[:WORDS_BEFORE + WORDS_AFTER] for row in lines
+                  if (words := normal_words(row.line)) and not known.find(words)]
+    examples = _examples(background, seed)
+    held_out = [(words, family) for n, words, family in examples if n % 5 == 4 and n >= 0]
+    shown = [(words, family) for n, words, family in examples if n % 5 != 4 or n < 0]
 
     families = [*NAMES, UNKNOWN]
     weight = {f: 1 / math.sqrt(n) for f, n in pd.Series([f for _, f in shown]).value_counts().items()}
@@ -228,8 +277,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed:
         [(sorted(_grams(words)), float(families.index(f)), weight[f]) for words, f in shown],
         "grams array<string>, label double, weight double").coalesce(1)
     vectors = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=MAX_FEATURES, minDF=2).fit(rows)
-    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, elasticNetParam=0.5,
-                               maxIter=30, standardization=False).fit(vectors.transform(rows))
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.0005, elasticNetParam=0.3,
+                               maxIter=60, standardization=False).fit(vectors.transform(rows))
     learned = LicenseModel(vectors.vocabulary, model.coefficientMatrix.toArray(), model.interceptVector.toArray(),
                            families)
     learned.calibrate(held_out)
@@ -240,11 +289,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
                   text_col: str = "text") -> DataFrame:
     """One row per licence notice: ``id_col, paragraph, license, probability, similarity``.
 
-    ``paragraph`` is the line, numbered from 0, on which the notice begins; it
-    may be wrapped over the lines that follow, up to a blank one. A notice holds
-    at least ``MIN_SIMILARITY`` of the five-word shingles of a template (a shorter
-    template as a whole), and unless it holds all, its likeliest class must be a
-    licence. Everything else is of unknown kind and gives no row.
+    ``paragraph`` is the line, numbered from 0, on which the licence's name or
+    sentence begins. Lines up to a blank one belong together, as notices may be
+    wrapped. Each name of a licence, and each run of words that holds at least
+    ``MIN_SIMILARITY`` of the five-word shingles of a licence's own notice, is
+    classified with the words around it. It is a notice if the likeliest class is
+    the licence of that template, and not if it is another one or unknown, as for
+    names that are only mentioned, or denied.
 
     Null and empty texts give no rows, repeated rows give theirs repeatedly,
     null ids stay null and other columns are ignored.
