@@ -15,6 +15,9 @@ SYMBOLS = "[#*$%&|<>]"
 # Rows on which costs and rejections are estimated. They only set the order of the rules, never a verdict.
 SAMPLE_ROWS = 500
 SAMPLE_CHARS = 10_000
+# Each rule runs once to compile it and then so many times over so many copies of the sample; the fastest run counts.
+TIMED_RUNS = 3
+SAMPLE_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -109,12 +112,17 @@ def order_rules(texts: DataFrame, rules: list[Rule]) -> list[Rule]:
     """
     (name,) = texts.columns
     taken = texts.select(F.substring(name, 1, SAMPLE_CHARS).alias(name)).take(SAMPLE_ROWS)
-    sample = texts.sparkSession.createDataFrame(taken, f"`{name}` string").coalesce(1)
+    copies = F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES))).alias("_copy")
+    sample = texts.sparkSession.createDataFrame(taken, f"`{name}` string").coalesce(1).select(name, copies)
 
     def measured(rejects: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.coalesce(rejects, F.lit(False)))).first()[0]
-        return rejected, time.perf_counter() - began
+        count = sample.agg(F.count_if(F.coalesce(rejects, F.lit(False))))
+        rejected, seconds = count.first()[0], []
+        for _ in range(TIMED_RUNS):
+            began = time.perf_counter()
+            count.first()
+            seconds.append(time.perf_counter() - began)
+        return rejected, min(seconds)
 
     _, overhead = measured(F.col(name).isNull())
     score = {}
