@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from stakeflow.llm.text import ascii_lower
+from stakeflow.session import shared_dir
 
 ALLOW, BLOCK = "allow", "block"
-# The trees are fitted on at most so many labelled URLs, those with the smallest hashes.
+# The trees are fitted on about so many labelled URLs, chosen by their hashes.
 TRAINING_ROWS = 20_000
 TREES = 20
 DEPTH = 4
@@ -93,6 +94,7 @@ class UrlClassifier:
     """
 
     def __init__(self, labelled: DataFrame, training_rows: int = TRAINING_ROWS):
+        shared_dir(labelled.sparkSession)
         rows = (labelled.where(F.col("url").isNotNull() & F.col("blocked").isNotNull())
                 .select("url", F.col("blocked").cast("double").alias("label"), F.xxhash64("url").alias("_order")))
         counts = rows.agg(F.count(F.lit(1)), F.avg("label")).first()
@@ -104,14 +106,17 @@ class UrlClassifier:
         half = F.pmod("_order", F.lit(2))
         self.suffixes = (_lexical(rows.where(half == 0).select("url", "label")).groupBy("suffix")
                          .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("blocked"))).checkpoint()
-        training = (rows.where(half == 1).orderBy("_order", "url").limit(training_rows)
-                    .select("url", "label"))
+        # A threshold needs no sort, and equal URLs are chosen or left together.
+        share = min(1.0, 2 * training_rows / counts[0])
+        chosen = F.shiftright("_order", 1).bitwiseAND((1 << 30) - 1) < int(share * (1 << 30))
+        training = (self._features(rows.where((half == 1) & chosen).select("url", "label"))
+                    .select("features", "label")).checkpoint()
         kinds = [r[0] for r in training.select("label").distinct().collect()]
         if len(kinds) < 2:
             self.only = BLOCK if self.share >= 0.5 else ALLOW
             return
         trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=SEED)
-        self.model = trees.fit(self._features(training))
+        self.model = trees.fit(training)
 
     def _features(self, urls: DataFrame) -> DataFrame:
         rows = (_lexical(urls).join(self.suffixes, "suffix", "left")
