@@ -30,8 +30,8 @@ MARKET_COLUMNS = ("cfacshr", "p", "tso", "me")
 
 
 def usable_positions(positions: DataFrame, params: Params | None = DEFAULT,
-                     distinct_lines: bool = False) -> DataFrame:
-    """Position lines with shares above 0 (NULL and NaN drop).
+                     distinct_lines: bool = False, further: tuple[str, ...] = ()) -> DataFrame:
+    """Position lines with shares above 0 (NULL and NaN drop), with the columns ``further`` if any.
 
     With ``params``, only vintages that can meet a quarter-end market row of the
     period are kept; the date range is pushed into the scan. With
@@ -44,18 +44,19 @@ def usable_positions(positions: DataFrame, params: Params | None = DEFAULT,
     if params is not None:
         last_qdate = F.lit(params.end).cast("date")
         rows = rows.where(F.col("fdate").between(as_date(params.start), quarter_end(last_qdate)))
-    return rows.select("mgrno", "fdate", "cusip", "shares")
+    return rows.select("mgrno", "fdate", "cusip", "shares", *further)
 
 
 def mapped_positions(fq: DataFrame, positions: DataFrame, security_names: DataFrame,
-                     params: Params | None = DEFAULT, distinct_lines: bool = False) -> DataFrame:
+                     params: Params | None = DEFAULT, distinct_lines: bool = False,
+                     further: tuple[str, ...] = ()) -> DataFrame:
     """Positions of each report's first vintage, mapped to permanent ids.
 
     Joins on the vintage, not the report date, so two reports sharing a first
     vintage both get its positions. Unmapped codes drop; a code shared by two
     securities yields a row for each.
     """
-    pos = usable_positions(positions, params, distinct_lines)
+    pos = usable_positions(positions, params, distinct_lines, further)
     pairs = broadcast_if_small(cusip_pairs(security_names).withColumnRenamed("ncusip", "cusip"))
     filers = broadcast_if_small(fq.select(*FILER_COLUMNS))
     return pos.join(filers, ["mgrno", "fdate"]).join(pairs, "cusip")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stakeflow.config import DEFAULT, Params
 from stakeflow.functions import previous_quarter_end, safe_divide
+from stakeflow.functions.numeric import nan_to_null, usable_positive
 from stakeflow.operators.filers import filer_type_codes
-from stakeflow.operators.holdings import held
+from stakeflow.operators.holdings import held, mapped_positions, with_market
 from stakeflow.operators.panel import attach_to_universe, class_counts, class_presence, ratio_or_zero
 from stakeflow.operators.relational import broadcast_if_small, top_k_per_group, with_deciles
 
@@ -255,3 +256,26 @@ def unclassified_residual(h: DataFrame, sq: DataFrame, parsed_classes: DataFrame
     return full.select("permno", "rdate", ratio_or_zero("io_total").alias("ior"),
                        ratio_or_zero("_s_un").alias("io_unclassified"),
                        F.coalesce(F.col("_n_un"), F.lit(0)).cast("bigint").alias("n_unclassified"))
+
+
+def voting_authority(fq: DataFrame, positions: DataFrame, security_names: DataFrame, sq: DataFrame,
+                     params: Params = DEFAULT) -> DataFrame:
+    """Split-adjusted shares per stock and quarter by who votes them.
+
+    Every distinct position line counts, as in summed holdings. A line that
+    leaves one of its three amounts open is unreported as a whole. ``vote_ratio``
+    is the part of the shares outstanding at the report date that institutions
+    vote, alone or jointly.
+    """
+    authority = ("sole", "shared", "novote")
+    lines = mapped_positions(fq, positions, security_names, params, distinct_lines=True, further=authority)
+    known = lines.select("permno", "rdate", "fdate", "shares", *[nan_to_null(c).alias(c) for c in authority])
+    rows = with_market(known, sq.withColumn("cfacshr", nan_to_null("cfacshr"))).where(F.col("cfacshr").isNotNull())
+    reports = F.col("sole").isNotNull() & F.col("shared").isNotNull() & F.col("novote").isNotNull()
+    total = lambda amount, counts: F.coalesce(F.sum(F.when(counts, F.col(amount) * F.col("cfacshr"))), F.lit(0.0))
+    sums = rows.groupBy("permno", "rdate").agg(*[total(c, reports).alias(f"{c}_shares") for c in authority],
+                                               total("shares", ~reports).alias("unreported_shares"))
+    # One row per stock and quarter on either side.
+    outstanding = sq.select("permno", F.col("qdate").alias("rdate"), "tso")
+    voted = F.when(usable_positive("tso"), safe_divide(F.col("sole_shares") + F.col("shared_shares"), "tso"))
+    return sums.join(outstanding, ["permno", "rdate"], "left").select(*sums.columns, voted.alias("vote_ratio"))

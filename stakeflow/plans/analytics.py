@@ -239,6 +239,12 @@ def common_owner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.common_owner_pairs(Built(spark, data_dir).h, min_shared=20)
 
 
+def voting_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares per stock and quarter that institutions may vote alone, jointly or not at all."""
+    b = Built(spark, data_dir)
+    return reports.voting_authority(b.fq, b.t.positions, b.t.security_names, b.sq)
+
+
 # --- trades ----------------------------------------------------------------------------------
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +260,7 @@ def herding_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manager_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = Built(spark, data_dir, reuse_holdings=True)
+    b = Built(spark, data_dir)
     return trades.manager_turnover(b.changes, b.sq)
 
 
@@ -301,7 +307,7 @@ def panel_with_imputed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_initiations(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, closed and continuing positions per stock and quarter among continuing filers."""
-    return trades.position_initiations(Built(spark, data_dir, reuse_holdings=True).changes)
+    return trades.position_initiations(Built(spark, data_dir).changes)
 
 
 def flow_induced_trading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The yearly type classifier beats the majority label on held-out manager-years."""
 
+import pytest
+
 from stakeflow.config import DEFAULT
 from stakeflow.operators import styles
+from stakeflow.plans import analytics
 from stakeflow.plans.analytics import Built
 
 
 def test_classifier_holdout_accuracy(spark, data_root):
     b = Built(spark, f"{data_root}/sf0.1")
-    train, _ = styles.training_and_targets(b.h, b.changes, b.sq, b.parsed, DEFAULT)
-    train = train.checkpoint()
-    acc, majority = styles.holdout_accuracy(train, DEFAULT, fraction=0.2, seed=11)
+    features = styles.manager_year_features(b.h, b.changes, b.sq).checkpoint()
+    acc, majority = styles.holdout_accuracy(features, styles.yearly_labels(b.parsed), DEFAULT)
     assert acc >= majority + 0.05, (acc, majority)
 
 
@@ -27,3 +29,12 @@ def test_style_clusters_name_each_manager(spark, data_root):
     out = styles.manager_style_clusters(b.h, b.changes, b.sq).toPandas()
     assert out["mgrno"].is_unique
     assert set(out["style"]) <= {"transient", "dedicated", "quasi-indexer"}
+
+
+def test_imputed_ownership_is_the_unclassified_residual(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    keys = ["permno", "rdate"]
+    both = (analytics.panel_with_imputed_types(spark, data_dir).select(*keys, "io_imputed")
+            .join(analytics.unclassified_residual(spark, data_dir), keys, "full").toPandas())
+    assert len(both) > 1000 and (both["io_imputed"] > 0).any()
+    assert both["io_imputed"].to_numpy() == pytest.approx(both["io_unclassified"].to_numpy(), nan_ok=True)
