@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeflow.config import DEFAULT, Params
-from stakeflow.functions import previous_quarter_end, safe_divide
+from stakeflow.functions import month_end, previous_quarter_end, safe_divide
 from stakeflow.functions.numeric import nan_to_null, usable_positive
 from stakeflow.operators.filers import filer_type_codes
 from stakeflow.operators.holdings import held, mapped_positions, with_market
@@ -186,6 +186,30 @@ def ownership_known_history(h: DataFrame, sq: DataFrame) -> DataFrame:
                         (total / F.col("tso")).alias("ior"))
 
 
+def monthly_known_ownership(h: DataFrame, fq: DataFrame, months: DataFrame, lapse_months: int = 6) -> DataFrame:
+    """The ownership of every stock known at each month end, from each manager's newest available report.
+
+    A report counts from its vintage until a report for a later date is there,
+    and lapses ``lapse_months`` calendar months after its own date. Reports that
+    arrive later change nothing. Holdings with the same report date and span are
+    added up first, so only those totals, not holdings, are repeated per month.
+    """
+    later = Window.partitionBy("mgrno").orderBy("rdate").rowsBetween(1, Window.unboundedFollowing)
+    first = month_end(F.greatest("rdate", "fdate"))
+    lapsed = F.last_day(F.add_months("rdate", lapse_months - 1))
+    replaced = F.last_day(F.add_months(F.min("first").over(later), -1))
+    spans = (fq.select("mgrno", "rdate", first.alias("first")).withColumn("last", F.least(lapsed, replaced))
+             .where(F.col("first") <= F.col("last")))
+    totals = (held(h).select("permno", "rdate", "mgrno", "shares_adj").join(broadcast_if_small(spans), ["mgrno", "rdate"])
+              .groupBy("permno", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.sum("shares_adj").alias("shares")))
+    starts = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
+    known = (totals.withColumn("mdate", F.explode(starts)).groupBy("permno", month_end("mdate").alias("mdate"))
+             .agg(F.sum("n").alias("numowners"), F.sum("shares").alias("io_total")))
+    ior = F.when(F.col("tso") > 0, F.coalesce("io_total", F.lit(0.0)) / F.col("tso"))
+    return (months.join(known, ["permno", "mdate"], "left")
+            .select("permno", "mthcaldt", "mdate", "numowners", "io_total", ior.alias("ior")))
+
+
 def ownership_change(panel: DataFrame) -> DataFrame:
     """Quarter-on-quarter change in ownership ratio and owner count (previous calendar quarter only)."""
     cur = panel.select("permno", "rdate", "ior", "numowners")

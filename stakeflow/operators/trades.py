@@ -130,18 +130,28 @@ def position_initiations(changes: DataFrame) -> DataFrame:
     ).withColumn("net_owner_change", F.col("n_initiations") - F.col("n_terminations"))
 
 
+def priced_changes(changes: DataFrame, sq: DataFrame) -> DataFrame:
+    """Position changes with the stock's price ``p`` at the report date, NULL if unknown."""
+    p = broadcast_if_small(sq.select("permno", F.col("qdate").alias("rdate"), "p"))
+    return changes.join(p, ["permno", "rdate"], "left")
+
+
+def manager_flows(priced: DataFrame) -> DataFrame:
+    """``mgrno, rdate, flow``: the growth of each manager's portfolio at constant prices, where it is known."""
+    return (priced.where(F.col("p").isNotNull()).groupBy("mgrno", "rdate")
+            .agg(safe_divide(F.sum(F.col("trade") * F.col("p")), F.sum(F.col("shares_prev") * F.col("p"))).alias("flow"))
+            .where(F.col("flow").isNotNull()))
+
+
 def flow_induced_trading(changes: DataFrame, sq: DataFrame) -> DataFrame:
     """Trades in each stock that its holders' money flows explain, next to those they made.
 
-    A manager's flow is the growth of its portfolio at constant prices. If it
-    scaled all positions alike, it would trade that share of each of them.
+    If a manager scaled all positions alike, it would trade the share of its
+    flow of each of them.
     """
-    p = broadcast_if_small(sq.select("permno", F.col("qdate").alias("rdate"), "p"))
     # Read twice: for the managers' flows and for their positions.
-    rows = changes.join(p, ["permno", "rdate"], "left").checkpoint()
-    flows = (rows.where(F.col("p").isNotNull()).groupBy("mgrno", "rdate")
-             .agg(safe_divide(F.sum(F.col("trade") * F.col("p")), F.sum(F.col("shares_prev") * F.col("p"))).alias("flow"))
-             .where(F.col("flow").isNotNull()))
+    rows = priced_changes(changes, sq).checkpoint()
+    flows = manager_flows(rows)
     before = F.col("shares_prev")
     return (rows.where(before > 0).join(broadcast_if_small(flows), ["mgrno", "rdate"]).groupBy("permno", "rdate")
             .agg(F.count(F.lit(1)).alias("n_managers"), F.sum(before).alias("held_before"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeflow.config import DEFAULT
-from stakeflow.operators import filers, graphs, identifiers, quality, reports, returns, successors, trades
+from stakeflow.operators import demand, filers, graphs, identifiers, quality, reports, returns, successors, trades
 from stakeflow.operators.filers import filer_quarters as build_filer_quarters
 from stakeflow.operators.holdings import holdings_from
+from stakeflow.operators.market import monthly_market_values as build_monthly_market_values
 from stakeflow.operators.market import security_quarters as build_security_quarters
 from stakeflow.operators.metrics import ownership_metrics as build_ownership_metrics
 from stakeflow.operators.panel import ownership_panel_from
@@ -339,3 +340,24 @@ def ownership_known_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return successors.manager_successors(Built(spark, data_dir).h)
+
+
+def monthly_known_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return reports.monthly_known_ownership(b.h, b.fq, build_monthly_market_values(b.t.stock_monthly, DEFAULT))
+
+
+# --- demand for stocks -----------------------------------------------------------------------
+
+def manager_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return demand.manager_demand_curves(b.h, b.sq)
+
+
+def institutional_demand_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.institutional_demand_persistence(Built(spark, data_dir).changes)
+
+
+def ownership_fragility(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir, reuse_holdings=True)
+    return demand.ownership_fragility(b.h, b.changes, b.sq)

@@ -7,7 +7,7 @@ from stakeflow.plans import analytics, core, incremental
 from stakeflow.plans.reference_sql import available, reference_sql
 
 MODULES = (core, analytics, incremental)
-HELPERS = {"held", "next_returns", "panel_rows", "panel_top5", "filing_arrivals"}
+HELPERS = {"held", "manager_flows", "next_returns", "panel_rows", "panel_top5", "filing_arrivals"}
 NAMES = [n for n in available() if n not in HELPERS]
 
 
