@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeflow.config import DEFAULT
-from stakeflow.operators import demand, filers, graphs, identifiers, quality, reports, returns, successors, trades
+from stakeflow.operators import (comovement, demand, filers, fixed_effects, graphs, identifiers, quality, reports, returns,
+                                 successors, trades)
 from stakeflow.operators.filers import filer_quarters as build_filer_quarters
 from stakeflow.operators.holdings import holdings_from
 from stakeflow.operators.market import monthly_market_values as build_monthly_market_values
@@ -361,3 +362,13 @@ def institutional_demand_persistence(spark: SparkSession, data_dir: str) -> Data
 def ownership_fragility(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Built(spark, data_dir, reuse_holdings=True)
     return demand.ownership_fragility(b.h, b.changes, b.sq)
+
+
+def ownership_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir)
+    return fixed_effects.ownership_fixed_effects(b.h, b.sq)
+
+
+def common_owner_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Built(spark, data_dir, reuse_holdings=True)
+    return comovement.common_owner_comovement(b.h, build_monthly_market_values(b.t.stock_monthly, DEFAULT))
