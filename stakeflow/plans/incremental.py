@@ -103,18 +103,28 @@ def panel_from_components(comps: DataFrame, sq: DataFrame, since: date | None, p
         *[ratio_or_zero(f"s_{t.lower()}").alias(f"io_{t.lower()}") for t in params.investor_types])
 
 
+def _last_components(comps: DataFrame) -> DataFrame:
+    """Each security's latest components row."""
+    cols = [c for c in schemas.COMPONENTS.fieldNames() if c not in ("permno", "rdate")]
+    return comps.groupBy("permno").agg(F.max("rdate").alias("rdate"),
+                                       *[F.max_by(c, "rdate").alias(c) for c in cols])
+
+
 def _last_components_before(spark: SparkSession, store: Store, since: date) -> DataFrame:
     """Each security's latest stored components row before ``since`` (the breadth lag's source)."""
-    stored = read_stored(spark, store, "components", schemas.COMPONENTS).where(F.col("rdate") < F.lit(since))
-    cols = [c for c in schemas.COMPONENTS.fieldNames() if c not in ("permno", "rdate")]
-    return stored.groupBy("permno").agg(F.max("rdate").alias("rdate"),
-                                        *[F.max_by(c, "rdate").alias(c) for c in cols])
+    stored = read_stored(spark, store, "components", schemas.COMPONENTS)
+    return _last_components(stored.where(F.col("rdate") < F.lit(since)))
 
 
 def rebuild_panel_since(spark: SparkSession, store: Store, tables: Tables, since: date,
-                        until: date | None = None, params: Params = DEFAULT, sq: DataFrame | None = None) -> None:
+                        until: date | None = None, params: Params = DEFAULT, sq: DataFrame | None = None,
+                        before: DataFrame | None = None) -> DataFrame:
     """Re-derives components and panel partitions for quarters from ``since`` (to ``until``)
-    out of the stored holdings, reading earlier components back for the breadth lag."""
+    out of the stored holdings; returns the new components.
+
+    The breadth lag needs each security's last components before ``since``:
+    ``before``, or else those read back from the store.
+    """
     def in_range(df: DataFrame, column: str = "rdate") -> DataFrame:
         df = df.where(F.col(column) >= F.lit(since))
         return df if until is None else df.where(F.col(column) <= F.lit(until))
@@ -123,11 +133,13 @@ def rebuild_panel_since(spark: SparkSession, store: Store, tables: Tables, since
     h = in_range(read_stored(spark, store, "holdings", schemas.HOLDINGS))
     sq = in_range(sq if sq is not None else security_quarters(tables.stock_monthly, params), "qdate")
     new_comps = _materialize(panel_components(h, classes, params))
-    panel = panel_from_components(_last_components_before(spark, store, since).unionByName(new_comps), sq, since, params)
+    before = before if before is not None else _last_components_before(spark, store, since)
+    panel = panel_from_components(before.unionByName(new_comps), sq, since, params)
     panel = _materialize(panel.select(*schemas.PANEL.fieldNames()))
     for name, df, schema in (("components", new_comps, schemas.COMPONENTS), ("panel", panel, schemas.PANEL)):
         stored = in_range(read_stored(spark, store, name, schema))
         replace_quarters(df, store, name, schema, _quarters(df.select("rdate").union(stored.select("rdate"))))
+    return new_comps
 
 
 # --- backfill --------------------------------------------------------------------------------
@@ -139,7 +151,9 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
     A quarter is committed when its ``progress`` partition is written, after
     its holdings, components and panel partitions. A restart skips committed
     quarters and redoes a half-finished one, whose partitions are replaced, so
-    no quarter is lost or doubled. ``stop_after`` ends the run after that many
+    no quarter is lost or doubled. Each security's last components are carried
+    from quarter to quarter, so a long history is not read again for each of
+    them. ``stop_after`` ends the run after that many
     quarters (to pause a long backfill). Returns the stored panel.
     """
     store = Store(store_root)
@@ -148,9 +162,12 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
     panel_quarters = [r[0] for r in sq.where("tso > 0").select("qdate").distinct().orderBy("qdate").collect()]
     done = set(_quarters(read_stored(spark, store, "progress", schemas.PROGRESS)))
     todo = [q for q in panel_quarters if q not in done]
+    last = None
     for i, q in enumerate(todo):
         if stop_after is not None and i >= stop_after:
             break
+        if last is None or any(todo[i - 1] < d < q for d in done):
+            last = _materialize(_last_components_before(spark, store, q))
         fq_q = fq.where(F.col("rdate") == F.lit(q))
         bounds = fq_q.agg(F.min("fdate"), F.max("fdate")).first()
         pos = tables.positions
@@ -158,7 +175,8 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
             pos = pos.where(F.col("fdate").between(F.lit(bounds[0]), F.lit(bounds[1])))
         h = holdings_from(fq_q, pos, tables.security_names, sq, params)
         replace_quarters(h, store, "holdings", schemas.HOLDINGS, [q])
-        rebuild_panel_since(spark, store, tables, q, q, params, sq)
+        comps = rebuild_panel_since(spark, store, tables, q, q, params, sq, last)
+        last = _materialize(_last_components(last.unionByName(comps)))
         n = read_stored(spark, store, "panel", schemas.PANEL).where(F.col("rdate") == F.lit(q)).count()
         replace_partitions(spark.createDataFrame([(q, n)], schemas.PROGRESS), store.path("progress"), "rdate")
     return read_stored(spark, store, "panel", schemas.PANEL)

@@ -138,7 +138,7 @@ def _holdings_state(spark: SparkSession, positions: DataFrame, tables: Tables, p
 
 
 def holdings_stream(spark: SparkSession, tables: Tables, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    params: Params = DEFAULT, max_files_per_trigger: int = 1, on_quarters=None) -> DataFrame:
+                    params: Params = DEFAULT, max_files_per_trigger: int = 1000, on_quarters=None) -> DataFrame:
     """Split-adjusted holdings kept current as position lines arrive.
 
     ``tables`` supplies filings, identifiers and market data (read whole); its
