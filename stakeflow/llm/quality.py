@@ -15,9 +15,11 @@ SYMBOLS = "[#*$%&|<>]"
 # Rows on which costs and rejections are estimated. They only set the order of the rules, never a verdict.
 SAMPLE_ROWS = 500
 SAMPLE_CHARS = 10_000
-# Each rule runs once to compile it and then so many times over so many copies of the sample; the fastest run counts.
-TIMED_RUNS = 3
-SAMPLE_COPIES = 8
+# Each rule runs once to compile it and then so many times; the fastest run counts. Short samples are repeated up to
+# this many characters or copies, which is enough to tell costs apart.
+TIMED_RUNS = 2
+TIMED_CHARS = 2_000_000
+MAX_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -112,11 +114,13 @@ def order_rules(texts: DataFrame, rules: list[Rule]) -> list[Rule]:
     """
     (name,) = texts.columns
     taken = texts.select(F.substring(name, 1, SAMPLE_CHARS).alias(name)).take(SAMPLE_ROWS)
-    copies = F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES))).alias("_copy")
-    sample = texts.sparkSession.createDataFrame(taken, f"`{name}` string").coalesce(1).select(name, copies)
+    chars = sum(len(row[0] or "") for row in taken)
+    copies = F.explode(F.sequence(F.lit(1), F.lit(min(MAX_COPIES, 1 + TIMED_CHARS // (1 + chars))))).alias("_copy")
+    sample = texts.sparkSession.createDataFrame(taken, f"`{name}` string").coalesce(1).persist()
+    repeated = sample.select(name, copies)
 
     def measured(rejects: Column) -> tuple[int, float]:
-        count = sample.agg(F.count_if(F.coalesce(rejects, F.lit(False))))
+        count = repeated.agg(F.count_if(F.coalesce(rejects, F.lit(False))))
         rejected, seconds = count.first()[0], []
         for _ in range(TIMED_RUNS):
             began = time.perf_counter()
@@ -129,6 +133,7 @@ def order_rules(texts: DataFrame, rules: list[Rule]) -> list[Rule]:
     for rule in rules:
         rejected, seconds = measured(rule.rejects)
         score[rule.name] = rejected / max(seconds - overhead, 0.001)
+    sample.unpersist()
     return sorted(rules, key=lambda rule: -score[rule.name])
 
 
