@@ -116,30 +116,17 @@ def _last_components_before(spark: SparkSession, store: Store, since: date) -> D
     return _last_components(stored.where(F.col("rdate") < F.lit(since)))
 
 
-def rebuild_panel_since(spark: SparkSession, store: Store, tables: Tables, since: date,
-                        until: date | None = None, params: Params = DEFAULT, sq: DataFrame | None = None,
-                        before: DataFrame | None = None) -> DataFrame:
-    """Re-derives components and panel partitions for quarters from ``since`` (to ``until``)
-    out of the stored holdings; returns the new components.
-
-    The breadth lag needs each security's last components before ``since``:
-    ``before``, or else those read back from the store.
-    """
-    def in_range(df: DataFrame, column: str = "rdate") -> DataFrame:
-        df = df.where(F.col(column) >= F.lit(since))
-        return df if until is None else df.where(F.col(column) <= F.lit(until))
-
-    classes = manager_classes(tables.manager_class_lines)
-    h = in_range(read_stored(spark, store, "holdings", schemas.HOLDINGS))
-    sq = in_range(sq if sq is not None else security_quarters(tables.stock_monthly, params), "qdate")
-    new_comps = _materialize(panel_components(h, classes, params))
-    before = before if before is not None else _last_components_before(spark, store, since)
-    panel = panel_from_components(before.unionByName(new_comps), sq, since, params)
-    panel = _materialize(panel.select(*schemas.PANEL.fieldNames()))
+def rebuild_panel_since(spark: SparkSession, store: Store, tables: Tables, since: date, params: Params,
+                        sq: DataFrame) -> None:
+    """Re-derives components and panel partitions for quarters from ``since`` out of the stored holdings."""
+    held = read_stored(spark, store, "holdings", schemas.HOLDINGS).where(F.col("rdate") >= F.lit(since))
+    new_comps = _materialize(panel_components(held, manager_classes(tables.manager_class_lines), params))
+    # The breadth lag needs each security's last components before that.
+    comps = _last_components_before(spark, store, since).unionByName(new_comps)
+    panel = _materialize(panel_from_components(comps, sq, since, params).select(*schemas.PANEL.fieldNames()))
     for name, df, schema in (("components", new_comps, schemas.COMPONENTS), ("panel", panel, schemas.PANEL)):
-        stored = in_range(read_stored(spark, store, name, schema))
+        stored = read_stored(spark, store, name, schema).where(F.col("rdate") >= F.lit(since))
         replace_quarters(df, store, name, schema, _quarters(df.select("rdate").union(stored.select("rdate"))))
-    return new_comps
 
 
 # --- backfill --------------------------------------------------------------------------------
@@ -162,20 +149,25 @@ def backfill_panel(spark: SparkSession, tables: Tables, store_root: str, params:
     panel_quarters = [r[0] for r in sq.where("tso > 0").select("qdate").distinct().orderBy("qdate").collect()]
     done = set(_quarters(read_stored(spark, store, "progress", schemas.PROGRESS)))
     todo = [q for q in panel_quarters if q not in done]
+    vintages = {r[0]: r[1:] for r in fq.groupBy("rdate").agg(F.min("fdate"), F.max("fdate")).collect()}
+    classes = manager_classes(tables.manager_class_lines)
     last = None
     for i, q in enumerate(todo):
         if stop_after is not None and i >= stop_after:
             break
         if last is None or any(todo[i - 1] < d < q for d in done):
             last = _materialize(_last_components_before(spark, store, q))
-        fq_q = fq.where(F.col("rdate") == F.lit(q))
-        bounds = fq_q.agg(F.min("fdate"), F.max("fdate")).first()
+        of_quarter = F.col("rdate") == F.lit(q)
         pos = tables.positions
-        if bounds[0] is not None:
-            pos = pos.where(F.col("fdate").between(F.lit(bounds[0]), F.lit(bounds[1])))
-        h = holdings_from(fq_q, pos, tables.security_names, sq, params)
+        if q in vintages:
+            pos = pos.where(F.col("fdate").between(*map(F.lit, vintages[q])))
+        h = holdings_from(fq.where(of_quarter), pos, tables.security_names, sq, params)
         replace_quarters(h, store, "holdings", schemas.HOLDINGS, [q])
-        comps = rebuild_panel_since(spark, store, tables, q, q, params, sq, last)
+        h = read_stored(spark, store, "holdings", schemas.HOLDINGS).where(of_quarter)
+        comps = _materialize(panel_components(h, classes, params))
+        replace_quarters(comps, store, "components", schemas.COMPONENTS, [q])
+        panel = panel_from_components(last.unionByName(comps), sq.where(F.col("qdate") == F.lit(q)), q, params)
+        replace_quarters(panel, store, "panel", schemas.PANEL, [q])
         last = _materialize(_last_components(last.unionByName(comps)))
         n = read_stored(spark, store, "panel", schemas.PANEL).where(F.col("rdate") == F.lit(q)).count()
         replace_partitions(spark.createDataFrame([(q, n)], schemas.PROGRESS), store.path("progress"), "rdate")
@@ -264,7 +256,7 @@ def refresh_panel(spark: SparkSession, tables: Tables, store_root: str, params:
     state = _materialize(panel_state(tables, held, sq))
     quarters = changed_quarters(spark, store, "panel_state", state)
     if quarters:
-        rebuild_panel_since(spark, store, tables, min(quarters), None, params, sq)
+        rebuild_panel_since(spark, store, tables, min(quarters), params, sq)
         state.write.mode("overwrite").parquet(store.path("panel_state"))
     return read_stored(spark, store, "panel", schemas.PANEL)
 

@@ -171,12 +171,12 @@ def ownership_panel_stream(spark: SparkSession, tables: Tables, landing_dir: str
     """
     from stakeflow.plans.incremental import Store, _exists, read_stored, rebuild_panel_since
 
-    store = Store(out_dir)
+    store, sq = Store(out_dir), security_quarters(tables.stock_monthly, params)
     if not _exists(spark, store.path("panel")):
-        rebuild_panel_since(spark, store, tables, date.fromisoformat(params.start), None, params)
+        rebuild_panel_since(spark, store, tables, date.fromisoformat(params.start), params, sq)
 
     def refresh(quarters: list) -> None:
-        rebuild_panel_since(spark, store, tables, min(quarters), None, params)
+        rebuild_panel_since(spark, store, tables, min(quarters), params, sq)
 
     holdings_stream(spark, tables, landing_dir, out_dir, checkpoint_dir, params, max_files_per_trigger, refresh)
     return read_stored(spark, store, "panel", schemas.PANEL)
